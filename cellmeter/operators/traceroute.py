@@ -162,3 +162,23 @@ def path_of(hops: Column) -> Column:
     return F.transform(
         hop_nos, lambda n: F.array_min(F.transform(F.filter(hops, lambda h: h["hop"] == n), lambda h: h["ip"]))
     )
+
+
+def route_changes(runs: DataFrame, bucket_s: int = 86400) -> DataFrame:
+    """Whether each run's path differs from the previous run's to the same address.
+
+    Runs are ordered per (node_id, interface, dst_ip) by start time, then
+    name.  The previous run is found with a bucketed neighbour lookup, so a
+    busy node and address pair spreads over many tasks.
+    """
+    from cellmeter.operators.temporal import previous_row
+
+    r = runs.select("name", "node_id", "interface", "dst_ip", "start_ts", path_of(F.col("hops")).alias("path"))
+    bucket = F.floor(F.col("start_ts") / F.lit(float(bucket_s))).cast("bigint")
+    p = previous_row(r, keys=["node_id", "interface", "dst_ip"], order=["start_ts", "name"], cols=["path"],
+                     out="prev", bucket=bucket)
+    return p.where(F.col("prev").isNotNull()).select(
+        "name",
+        F.col("prev.name").alias("previous_name"),
+        (~F.col("path").eqNullSafe(F.col("prev.path"))).alias("changed"),
+    )

@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators import catalog as cat
 from cellmeter.operators import context as ctx
-from cellmeter.operators import dns, fetch, ping, telemetry, traceroute
+from cellmeter.operators import dns, fetch, ping, quality, telemetry, traceroute
 from cellmeter.sources.tables import read_table
 
 
 class Campaign:
     """The input tables under `root` and the measurement tables derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, samples: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, samples: DataFrame | None = None, new_only: bool = False,
+                 artifacts: DataFrame | None = None, loaded_files: DataFrame | None = None):
+        """With `new_only`, files recorded in ``loaded_files`` are left out, as a load does.
+
+        `samples`, `artifacts` and `loaded_files` replace the stored inputs of
+        the same name, for example with one micro-batch of a stream.
+        """
         self.spark = spark
         self.root = root
         self._samples = samples
+        self.new_only = new_only
+        self._artifacts = artifacts
+        self._loaded_files = loaded_files
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -31,13 +40,29 @@ class Campaign:
     # --- result files -------------------------------------------------------
     @cached_property
     def artifacts(self) -> DataFrame:
-        return self.table("artifacts")
+        return self._artifacts if self._artifacts is not None else self.table("artifacts")
 
     @cached_property
-    def files(self) -> DataFrame:
+    def loaded_files(self) -> DataFrame:
+        return self._loaded_files if self._loaded_files is not None else self.table("loaded_files")
+
+    @cached_property
+    def all_files(self) -> DataFrame:
         """One keyed row per distinct measurement-file name with its first usable copy."""
         return cat.catalog_artifacts(self.artifacts)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The catalogued files this view works on: all, or only those not yet loaded."""
+        if self.new_only:
+            return quality.new_by_file(self.all_files, self.loaded_files)
+        return self.all_files
+
+    @cached_property
+    def status(self) -> DataFrame:
+        """Load status of every delivered name: loaded, rejected or skipped."""
+        return quality.load_status(self.all_files, self.loaded_files)
+
     @cached_property
     def lookups(self) -> DataFrame:
         return dns.dns_lookups(self.files)

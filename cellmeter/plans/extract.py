@@ -150,6 +150,4 @@ def packet_handshake(spark: SparkSession, root: str) -> DataFrame:
 
 def route_changes(spark: SparkSession, root: str) -> DataFrame:
     """Whether the path to a server changed since the previous traceroute from the same node."""
-    from cellmeter.operators.reports import route_changes as rc
-
-    return rc(Campaign(spark, root).traceroutes_with_hops)
+    return traceroute.route_changes(Campaign(spark, root).traceroutes_with_hops)
