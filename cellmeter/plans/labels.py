@@ -279,3 +279,44 @@ def build_synced_tables(spark: SparkSession, root: str) -> DataFrame:
     p = spark.read.parquet(paths["synced_pings"]).select("filename", F.lit("fping").alias("kind"), *cols)
     f = spark.read.parquet(paths["synced_fetches"]).select("filename", F.col("protocol").alias("kind"), *cols)
     return p.unionByName(f).withColumnRenamed("filename", "name")
+
+
+def rewrite_affected_days(c: Campaign, refreshed: dict[str, DataFrame], previous: dict[str, DataFrame],
+                          out: str) -> None:
+    """Rewrite only the day partitions that held a lookup or traceroute still pending before."""
+    from cellmeter.plans import tables as tbl
+
+    days = None
+    for table in ("dns_lookups", "traceroutes"):
+        d = ctx.pending(previous[table]).select(day_of(F.col("container_ts")).alias("day"))
+        days = d if days is None else days.unionByName(d)
+    days = days.distinct()
+    for name, df in tbl.build_tables(c, refreshed).items():
+        if name == "experiments":
+            continue
+        t = tbl.conformed(name, df).drop("issues").join(days, "day", "left_semi")
+        tbl.write_table(t, f"{out.rstrip('/')}/{name}", [tbl.HEADER_ID[name]] if name in tbl.HEADER_ID else None)
+
+
+def refresh_job(first: Campaign, full: Campaign, out: str) -> DataFrame:
+    """Label with `first`'s samples and write, then refresh with `full`'s samples.
+
+    Returns every labelled measurement's final flag and whether it changed
+    from the first pass (NULL equal to NULL).
+    """
+    before = label_tables(first)
+    write_labelled(first, before, out)
+    h = headers_of(full)
+    after = refresh_labels(before, full.samples, h["pings"], h["fetches"])
+    rewrite_affected_days(full, after, before, out)
+    a = _flags(after)
+    b = _flags(before).select("name", F.col("context_ok").alias("_before"))
+    return a.join(b, "name", "left").select(
+        "name", "kind", "context_ok", (~F.col("context_ok").eqNullSafe(F.col("_before"))).alias("changed")
+    )
+
+
+def headers_of(c: Campaign) -> dict[str, DataFrame]:
+    from cellmeter.plans import tables as tbl
+
+    return tbl.headers(c)

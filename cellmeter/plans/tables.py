@@ -129,7 +129,7 @@ def headers(campaign) -> dict[str, DataFrame]:
     }
 
 
-def build_tables(campaign, labelled: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def build_tables(campaign, labelled: dict[str, DataFrame] | None = None, with_packets: bool = True) -> dict[str, DataFrame]:
     """All measurement tables of `campaign`, each with a ``day`` column.
 
     `labelled` may replace header tables by versions carrying the context
@@ -155,6 +155,8 @@ def build_tables(campaign, labelled: dict[str, DataFrame] | None = None) -> dict
     out["ping_probes"] = pg.where("successful").select(
         "experiment_id", "ping_id", "day", F.explode(ping.probe_array(F.col("content"))).alias("p")
     ).select("experiment_id", "ping_id", "day", "p.*")
+    if not with_packets:
+        return out
     fe = h["fetches"].withColumn("day", _day_of_container(h["fetches"])).select(
         "experiment_id", "fetch_id", "day", cat.name_stem(F.col("name")).alias("stem")
     )
