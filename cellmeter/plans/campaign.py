@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from cellmeter.operators import catalog as cat
 from cellmeter.operators import context as ctx
@@ -58,6 +59,18 @@ class Campaign:
             return quality.new_by_file(self.all_files, self.loaded_files)
         return self.all_files
 
+    def keep_files(self) -> "Campaign":
+        """Persist the catalogued files for a job that derives several tables from them.
+
+        The cache spills to disk and is rebuilt from lineage if an executor
+        is lost; call :meth:`release` when the job is done.
+        """
+        self.files.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        self.files.unpersist()
+
     @cached_property
     def status(self) -> DataFrame:
         """Load status of every delivered name: loaded, rejected or skipped."""

@@ -263,9 +263,12 @@ def label_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Label every newly loaded lookup and traceroute, pass labels on to pings and fetches, and write them."""
     from cellmeter.session import scratch_path
 
-    c = Campaign(spark, root, new_only=True)
+    c = Campaign(spark, root, new_only=True).keep_files()
     labelled = label_tables(c)
-    write_labelled(c, labelled, scratch_path(spark, "label_measurements"))
+    try:
+        write_labelled(c, labelled, scratch_path(spark, "label_measurements"))
+    finally:
+        c.release()
     return _flags(labelled)
 
 

@@ -41,8 +41,11 @@ def load_archives(c: Campaign, out: str, loaded_path: str | None = None) -> Data
     Returns the status of every delivered name.
     """
     new = Campaign(c.spark, c.root, samples=c._samples, new_only=True, artifacts=c._artifacts,
-                   loaded_files=c._loaded_files)
-    tbl.write_tables(tbl.build_tables(new), out)
+                   loaded_files=c._loaded_files).keep_files()
+    try:
+        tbl.write_tables(tbl.build_tables(new), out)
+    finally:
+        new.release()
     status = c.status
     status.where(F.col("status") == "rejected").select("name", "reason").write.mode("overwrite").parquet(
         f"{out}/rejects"
@@ -127,7 +130,7 @@ def incremental_archive_load(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Artifacts rows dropped as later copies of a measurement, with the copy kept."""
-    c = Campaign(spark, root)
+    c = Campaign(spark, root).keep_files()
     parsed = {
         "dig": c.lookups.select("name", *cat.EXPERIMENT_KEY, "resolver_ip", "resolver_name"),
         "traceroute": c.traceroutes.select("name", *cat.EXPERIMENT_KEY, "dst_ip", "protocol"),
@@ -160,12 +163,15 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write every loaded table partitioned by day, twice, and count the stored rows per day."""
-    c = Campaign(spark, root, new_only=True)
+    c = Campaign(spark, root, new_only=True).keep_files()
     out = scratch_path(spark, "write_tables")
     tables = tbl.build_tables(c)
     tables["modem_samples"] = c.samples.withColumn("day", day_of(F.col("ts")))
-    for _ in range(2):
-        paths = tbl.write_tables(tables, out)
+    try:
+        for _ in range(2):
+            paths = tbl.write_tables(tables, out)
+    finally:
+        c.release()
     return day_counts(paths, spark)
 
 

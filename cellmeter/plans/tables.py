@@ -174,11 +174,13 @@ def conformed(name: str, df: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
     """Write `df` partitioned by day, replacing only the days it holds.
 
-    Dynamic partition overwrite makes a replayed write idempotent.  Rows are
-    sorted by day within each task, so a task writes one ordered file per
-    day it holds and no day is funnelled through a single task.
+    Rows are range-partitioned on (day, sort columns) first, so each task
+    covers a contiguous run of days and writes few, ordered files, while a
+    busy day is split over several tasks.  Dynamic partition overwrite
+    makes a replayed write idempotent.
     """
-    out = df.sortWithinPartitions("day", *(sort_by or []))
+    keys = ["day", *(sort_by or [])]
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
