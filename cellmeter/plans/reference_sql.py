@@ -179,7 +179,8 @@ runs AS (
 )
 """
 
-ENRICH_TRACEROUTES = f"""
+# The bracket of every traceroute run: before, within and after samples and their states.
+_BRACKET = f"""
 WITH {_SAMPLES}, {_TRACEROUTES},
 b AS (
   SELECT r.*,
@@ -210,6 +211,9 @@ d AS (
              AND end_ts - before_ts <= 300 AND after_ts - start_ts <= 300) AS ok
   FROM st
 )
+"""
+
+ENRICH_TRACEROUTES = _BRACKET + """
 SELECT name, ok AS context_ok,
   CASE WHEN ok THEN trunc(end_ts - before_ts)::INT END AS gap_before_s,
   CASE WHEN ok THEN trunc(after_ts - start_ts)::INT END AS gap_after_s,
@@ -223,6 +227,81 @@ SELECT name, ok AS context_ok,
 FROM d
 """
 
+
+
+def _side(ts_col: str, out: str) -> str:
+    return _BRACKET + f"""
+SELECT name, {ts_col} AS {out}, x.ip_address, x.imsi_mccmnc, x.operator, x.device_mode, x.device_state
+FROM d LEFT JOIN samples x ON x.node_id = d.node_id AND x.interface_name = d.interface AND x.ts = d.{ts_col}
+"""
+
+
+SAMPLE_BEFORE = _side("before_ts", "before_ts")
+SAMPLE_AFTER = _side("after_ts", "after_ts")
+FIRST_SAMPLE_WITHIN = _side("within_ts", "within_ts")
+
+CONTEXT_CHECK = _BRACKET + """
+SELECT name,
+  CASE WHEN before_ts IS NULL OR after_ts IS NULL THEN 'missing'
+       WHEN s_before IS DISTINCT FROM s_after OR (within_ts IS NOT NULL AND s_within IS DISTINCT FROM s_before)
+         THEN 'changed'
+       WHEN end_ts - before_ts > 300 OR after_ts - start_ts > 300 THEN 'far'
+       ELSE 'ok' END AS reason,
+  ok AS context_ok
+FROM d
+"""
+
+# Every distinct measurement-file name split into its keys by kind.
+_CATALOG = r"""
+catalog AS (
+  SELECT name, kind, parts,
+    CASE kind WHEN 'dig' THEN 9 WHEN 'traceroute' THEN 8 ELSE 6 END AS want,
+    CASE WHEN kind IN ('dig', 'traceroute') THEN parts[4] ELSE parts[2] END AS target,
+    CASE WHEN kind IN ('dig', 'traceroute') THEN parts[5] ELSE parts[3] END AS interface,
+    CASE kind WHEN 'dig' THEN parts[6] WHEN 'traceroute' THEN parts[7] ELSE parts[5] END AS c_ts,
+    CASE kind WHEN 'dig' THEN parts[8] WHEN 'traceroute' THEN parts[8] ELSE parts[6] END AS n_id,
+    CASE WHEN kind IN ('dig', 'traceroute') THEN parts[2] END AS s_ts,
+    CASE WHEN kind IN ('dig', 'traceroute') THEN parts[3] END AS e_ts,
+    CASE WHEN kind = 'traceroute' THEN parts[6] WHEN kind = 'dig' THEN NULL ELSE parts[4] END AS d_ip,
+    CASE WHEN kind = 'dig' THEN parts[7] END AS resolver,
+    CASE WHEN kind = 'dig' THEN parts[9] = '1' END AS subnet
+  FROM (
+    SELECT name,
+      CASE WHEN split_part(name, '_', 1) IN ('dig', 'traceroute', 'fping', 'tcp', 'tls')
+           THEN split_part(name, '_', 1) END AS kind,
+      string_split(replace(regexp_replace(name, '\.(txt|curl)$', ''), 'invenio_tracking_', 'invenio.tracking.'),
+                   '_') AS parts
+    FROM (SELECT DISTINCT regexp_replace(filename, '^results/', '') AS name FROM artifacts)
+    WHERE regexp_matches(name, '\.(txt|curl)$')
+  )
+),
+keyed AS (
+  SELECT *, coalesce(kind IS NOT NULL AND len(parts) = want
+    AND regexp_full_match(c_ts, '[0-9]+') AND TRY_CAST(c_ts AS BIGINT) IS NOT NULL
+    AND regexp_full_match(n_id, '[0-9]+') AND TRY_CAST(n_id AS INTEGER) IS NOT NULL
+    AND (s_ts IS NULL OR (regexp_full_match(s_ts, '[0-9]+') AND TRY_CAST(s_ts AS BIGINT) IS NOT NULL))
+    AND (e_ts IS NULL OR (regexp_full_match(e_ts, '[0-9]+') AND TRY_CAST(e_ts AS BIGINT) IS NOT NULL)), false) AS ok
+  FROM catalog
+)
+"""
+
+CATALOG_ARTIFACTS = "WITH " + _CATALOG + """
+SELECT name, kind, ok,
+  CASE WHEN ok THEN target END AS target, CASE WHEN ok THEN interface END AS interface,
+  CASE WHEN ok THEN TRY_CAST(c_ts AS BIGINT) END AS container_ts,
+  CASE WHEN ok THEN TRY_CAST(n_id AS INTEGER) END AS node_id,
+  CASE WHEN ok THEN TRY_CAST(s_ts AS BIGINT) END AS start_ts, CASE WHEN ok THEN TRY_CAST(e_ts AS BIGINT) END AS end_ts,
+  CASE WHEN ok THEN d_ip END AS dst_ip, CASE WHEN ok THEN resolver END AS resolver_name,
+  CASE WHEN ok THEN subnet END AS subnet_requested
+FROM keyed
+"""
+
+EXPERIMENTS = "WITH " + _CATALOG + """
+SELECT target, interface, TRY_CAST(c_ts AS BIGINT) AS container_ts, TRY_CAST(n_id AS INTEGER) AS node_id,
+       count(DISTINCT name)::INT AS files, list_sort(list_distinct(list(kind))) AS kinds
+FROM keyed WHERE ok GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "new_artifacts_by_file": NEW_ARTIFACTS_BY_FILE,
@@ -236,4 +315,10 @@ BY_QUERY = {
     "rank_interfaces": RANK_INTERFACES,
     "preferred_modem_address": PREFERRED_MODEM_ADDRESS,
     "enrich_traceroutes": ENRICH_TRACEROUTES,
+    "sample_before": SAMPLE_BEFORE,
+    "sample_after": SAMPLE_AFTER,
+    "first_sample_within": FIRST_SAMPLE_WITHIN,
+    "context_check": CONTEXT_CHECK,
+    "catalog_artifacts": CATALOG_ARTIFACTS,
+    "experiments": EXPERIMENTS,
 }

@@ -22,6 +22,12 @@ JOBS = {
     "rank_interfaces": telemetry.rank_interfaces,
     "preferred_modem_address": telemetry.preferred_modem_address,
     "enrich_traceroutes": labels.enrich_traceroutes,
+    "sample_before": labels.sample_before,
+    "sample_after": labels.sample_after,
+    "first_sample_within": labels.first_sample_within,
+    "context_check": labels.context_check,
+    "catalog_artifacts": None,
+    "experiments": None,
 }
 TABLES = ["artifacts", "modem_log_lines", "packet_exports", "bus_messages", "nodes", "loaded_files"]
 
