@@ -71,23 +71,6 @@ def read_artifact_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _members(pdf_iter: Iterator[pd.DataFrame], suffixes: tuple[str, ...]) -> Iterator[pd.DataFrame]:
-    for pdf in pdf_iter:
-        out = []
-        for path, data in zip(pdf["path"], pdf["content"]):
-            try:
-                with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
-                    for m in tar:
-                        if not m.isfile() or not m.name.endswith(suffixes):
-                            continue
-                        f = tar.extractfile(m)
-                        text = f.read().decode("utf-8", errors="replace") if f else ""
-                        out.append((path, m.name, text, None))
-            except (tarfile.TarError, OSError, EOFError, ValueError) as e:
-                out.append((path, None, None, f"{type(e).__name__}: {e}"))
-        yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
-
-
 def archive_members(spark: SparkSession, root: str, suffixes=(".txt", ".curl", ".csv")) -> DataFrame:
     """Unpack every ``.tar.gz`` below `root` on the executors.
 
@@ -106,7 +89,27 @@ def archive_members(spark: SparkSession, root: str, suffixes=(".txt", ".curl", "
     raw = raw.withColumn(
         "path", F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _re_escape(base), "")
     )
-    return raw.mapInPandas(lambda it: _members(it, tuple(suffixes)), MEMBER_SCHEMA)
+    wanted = tuple(suffixes)
+
+    # Defined here so it is shipped to the executors by value, with no
+    # import of this package needed there.
+    def members(pdf_iter: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in pdf_iter:
+            out = []
+            for path, data in zip(pdf["path"], pdf["content"]):
+                try:
+                    with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
+                        for m in tar:
+                            if not m.isfile() or not m.name.endswith(wanted):
+                                continue
+                            f = tar.extractfile(m)
+                            text = f.read().decode("utf-8", errors="replace") if f else ""
+                            out.append((path, m.name, text, None))
+                except (tarfile.TarError, OSError, EOFError, ValueError) as e:
+                    out.append((path, None, None, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
+
+    return raw.mapInPandas(members, MEMBER_SCHEMA)
 
 
 def _re_escape(s: str) -> str:
