@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (np.uint64(1_103_515_245), np.uint64(1_977_654_935))
 #: Characters in a sampled span; samples in a fingerprint (a power of two), each of four hex digits.
-SPAN, SAMPLES = 12, 64
+SPAN, SAMPLES = 8, 64
 MIX, REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -96,12 +96,13 @@ def slice_starts(n: int) -> np.ndarray:
 
 
 def likeness(one: pd.Series, other: pd.Series) -> np.ndarray:
-    """Share of the spans of two texts that both have, estimated from their fingerprints; 1 for equal texts."""
+    """Share of their spans that two texts have in common, estimated from the fingerprints; 1 for equal texts."""
     a, b = (np.array(s.tolist(), f"S{16 + 4 * SAMPLES}") for s in (one, other))
     x, y = (v.view("S4").reshape(len(v), -1)[:, 4:] for v in (a, b))
+    # Samples agree as often as the spans of both are shared; from that follows the shared part of one text.
     either = ((x != b"0000") | (y != b"0000")).sum(axis=1)
     both = ((x == y) & (x != b"0000")).sum(axis=1)
-    return np.where(a == b, 1.0, both / np.maximum(either, 1))
+    return np.where(a == b, 1.0, 2 * both / np.maximum(either + both, 1))
 
 
 def fingerprint(text: Column) -> Column:

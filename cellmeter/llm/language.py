@@ -169,7 +169,8 @@ class _Scorer:
         self.model, self.row, self.score = model, {}, np.zeros((0, len(model.languages)))
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        model, split = self.model, [words_of(t) for t in texts]
+        model = self.model
+        split = [words_of(t) if model.languages else [] for t in texts]
         if len(self.row) > REMEMBERED:
             self.row, self.score = {}, self.score[:0]
         new = list({w for words in split for w in words if w not in self.row})
@@ -177,7 +178,7 @@ class _Scorer:
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
         out, row = [], self.row
         for words in split:
-            if not words or not model.languages:
+            if not words:
                 out.append((UNDETERMINED, 0.0))
                 continue
             at = np.fromiter(map(row.__getitem__, words), np.int64, len(words))

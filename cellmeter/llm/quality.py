@@ -1,9 +1,9 @@
 """Documents that are no running text, by rules and by an isolation forest.
 
 Two rules reject a document outright: too few words, or too much repetition.
-For the others, statistics such as the share of symbols or capitals go into an
-isolation forest: trees that split at random need few splits to set an unusual
-document apart. From which score on a document is rejected is learned from
+For the others, an isolation forest looks at how far statistics such as the
+share of symbols or capitals lie above what running text has: trees that split
+at random need few splits to set an unusual document apart. From which score on a document is rejected is learned from
 labelled documents.
 """
 
@@ -20,21 +20,27 @@ from cellmeter.llm.storage import stored
 
 SPACES, SYMBOLS, CAPITALS = b" \t\n\v\f\r", b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS, LETTERS = b"!?.,;:-_/\\()[]{}\"'=+~^@`", b"abcdefghijklmnopqrstuvwxyz"
+#: Bytes of characters beyond ASCII, and those among them that continue a character.
+BEYOND_ASCII, TAILS = bytes(range(0x80, 0x100)), bytes(range(0x80, 0xC0))
 WINDOW, MULTIPLIER = 8, np.uint64(0x9E3779B97F4A7C15)
+#: Up to these values running text varies freely; only what lies above is told to the forest.
+LIMITS = {
+    "symbols a word": 0.1, "capitals a character": 0.3, "punctuation marks a word": 0.5, "digits a character": 0.2,
+    "other than letters a character": 0.5, "repeated lines a line": 0.3, "words equal to the one before": 0.1,
+}
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, features array<float>"
 #: A forest's trees, the documents that each is grown on, and the steps in which scores are counted.
 TREES, SAMPLE, STEPS = 100, 256, 1000
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """Words in windows of eight that occur twice or more among `words`, the first occurrence included."""
+def repeated_words(words: np.ndarray) -> int:
+    """Words, given by their hashes, in windows of eight that occur twice or more, the first occurrence included."""
     n = len(words) - WINDOW + 1
     if n < 2:
         return 0
-    own = np.array(list(map(hash, words)), np.int64).view(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(WINDOW):
-        key = (key ^ own[k : k + n]) * MULTIPLIER
+        key = (key ^ words[k : k + n]) * MULTIPLIER
         key ^= key >> np.uint64(29)
     order = np.argsort(key, kind="stable")
     same = np.diff(key[order]) == 0
@@ -54,16 +60,18 @@ def rule_values(text: bytes | None) -> tuple:
         return len(text) - len(text.translate(None, of))
 
     words = text.split()
-    letters = len(text.translate(None, SPACES))
-    tails = len(text.translate(None, bytes(range(0x80, 0xC0))))  # code points: all bytes but those that continue one
+    hashes = np.array(list(map(hash, words)), np.int64).view(np.uint64)
+    solid = len(text.translate(None, SPACES))
+    characters = len(text.translate(None, TAILS)) - count(SPACES)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    symbols, dup, repeats = count(SYMBOLS), len(lines) - len(set(lines)), repeated_words(words)
-    n, size = max(len(words), 1), max(letters, 1)
-    features = (
-        symbols / n, count(CAPITALS) / size, count(MARKS) / n, count(b"0123456789") / size, letters / n,
-        (letters - count(LETTERS + CAPITALS)) / size, dup / max(len(lines), 1), repeats / n, len(set(words)) / n**0.75,
+    symbols, repeated = count(SYMBOLS), len(lines) - len(set(lines))
+    n, size = max(len(words), 1), max(solid, 1)
+    values = (
+        symbols / n, count(CAPITALS) / size, count(MARKS) / n, count(b"0123456789") / size,
+        (solid - count(LETTERS + CAPITALS + BEYOND_ASCII)) / size, repeated / max(len(lines), 1), (hashes[1:] == hashes[:-1]).sum() / n,
     )
-    return len(words), tails - count(SPACES), symbols, dup, repeats, list(features)
+    features = [max(0.0, float(v) - limit) for v, limit in zip(values, LIMITS.values())]
+    return len(words), characters, symbols, repeated, repeated_words(hashes), features
 
 
 def rule_statistics(text: Column) -> Column:
