@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.pieces import SPACE, PieceTable, by_length, text_pieces
+from cellmeter.llm.pieces import SPACE, PieceTable, by_length, slices, text_pieces
 from cellmeter.llm.storage import stored
 
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
@@ -169,6 +169,9 @@ class _Scorer:
         self.model, self.row, self.score = model, {}, np.zeros((0, len(model.languages)))
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
+        return pd.DataFrame([found for part in slices(texts) for found in self._predict(part)], columns=["lang", "score"])
+
+    def _predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         model = self.model
         split = [words_of(t) if model.languages else [] for t in texts]
         if len(self.row) > REMEMBERED:
@@ -185,7 +188,7 @@ class _Scorer:
             total = self.score[at].sum(axis=0) + np.log(model.shares)
             best = int(total.argmax())
             out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
-        return pd.DataFrame(out, columns=["lang", "score"])
+        return out
 
 
 _SCORERS: dict[bytes, _Scorer] = {}

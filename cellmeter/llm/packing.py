@@ -7,6 +7,7 @@ over the possible rooms finds it in logarithmic time.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,10 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.llm.pieces import slices
 from cellmeter.llm.storage import stored
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+REMEMBERED, REMEMBERED_BYTES = 1_000_000, 64
+#: The tokenizer reads A-Z as a-z and a line break as a space.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
 #: Pieces packed together. Each such group leaves at most one sequence half empty.
 GROUP = 50_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,25 +36,31 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of `text` as little-endian unsigned 32-bit integers."""
-        known, words = self.known, text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        long = {}
-        for w in set(words):
-            if w not in known:
-                (known if len(w) <= REMEMBERED_CHARS else long)[w] = self._ids(w)
-        return b"".join([known[w] if w in known else long[w] for w in words])
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
+        for part in slices(texts):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
+            split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in part]
+            known = self.known
+            new = {w for w in set().union(*split) if w not in known}
+            # A stop or comma at the end of a word is a token of its own.
+            ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+            whole = [w for w in (new - ended).union([b".", b","], [w[:-1] for w in ended]) if w not in known]
+            known.update(zip(whole, map(self._bytes, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False))))
+            known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
+            for text, words in zip(part, split):
+                yield b"".join([known[w] for w in words]) if words else self._bytes(self.tokenizer.encode(text, add_special_tokens=False))
+            for w in new.union(whole):
+                if len(w) > REMEMBERED_BYTES:
+                    del known[w]
+
+    @staticmethod
+    def _bytes(found) -> bytes:
+        return struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
 @lru_cache(maxsize=1)
@@ -66,8 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, size: int) -> D
         own = _encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = own.encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], own.encode(batch["text"].tolist())):
+                ids += end
                 for k, a in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[a : a + 4 * size]
                     rows.append((doc_id, k, a // 4, len(part) // 4, zlib.crc32(part)))

@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, processor, text_pieces
+from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, processor, slices, text_pieces
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 
 
 class PieceCodec:
@@ -96,6 +96,9 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null and empty texts."""
+        return [ids for part in slices(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()

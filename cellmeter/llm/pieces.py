@@ -65,6 +65,18 @@ class PieceTable:
         return found
 
 
+def slices(texts: list[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
+    """`texts` in order, in lists of about `characters`: their words take much more memory than they do."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def by_length(words: list[str], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words' indices and code points, in groups of equal length of bounded size."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -3,7 +3,6 @@
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -207,6 +206,6 @@ def test_token_ids_equal_the_tokenizers():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
         data = f.read()
     plain, own = Tokenizer.from_str(data.decode()), packing._Encoder(data)
-    for text in ODD + ["It's THE end, Straße x 42!\n<|endoftext|> e ́", "ΑΣ Σ"]:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
-    assert zlib.crc32(own.encode("a b")) == zlib.crc32(np.array(plain.encode("a b", add_special_tokens=False).ids, "<u4").tobytes())
+    texts = ODD + ["It's THE end, Straße x 42!\n<|endoftext|> e ́", "ΑΣ Σ", "A.B. c., d.. 'S. 5, É. ß. it's, ²., .", "<|ENDOFTEXT|>."]
+    for text, ids in zip(texts * 2, own.encode(texts * 2), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
