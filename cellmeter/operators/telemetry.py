@@ -48,9 +48,16 @@ SAMPLE_FIELDS = [
 SAMPLE_COLUMNS = ["node_id"] + [c for _, c, _ in SAMPLE_FIELDS]
 
 
-def json_object(line: Column) -> Column:
-    """The line as a string map when it is a JSON object, else NULL."""
-    return F.from_json(strip_ws(line), "map<string,string>")
+def with_json_object(df: DataFrame, text: Column, name: str = "m") -> DataFrame:
+    """`df` with `text` as a string map when it is one JSON object and nothing else, else NULL.
+
+    Read as the only element of a list, text after the object is an error and
+    a second object is seen. The generator makes Spark decode each text once,
+    however often the map is used.
+    """
+    listed = F.from_json(F.concat(F.lit("["), strip_ws(text), F.lit("]")), "array<map<string,string>>")
+    df = df.withColumn("_listed", F.explode(F.array(listed)))
+    return df.withColumn(name, F.when(F.size("_listed") == 1, F.get("_listed", 0))).drop("_listed")
 
 
 def node_of_log(log_file: Column) -> Column:
@@ -61,7 +68,7 @@ def node_of_log(log_file: Column) -> Column:
 def read_modem_logs(lines: DataFrame) -> DataFrame:
     """Log lines that are JSON objects, with the node id from the file name."""
     extra = ["uploaded_at"] if "uploaded_at" in lines.columns else []
-    return lines.where(json_object(F.col("line")).isNotNull()).select(
+    return with_json_object(lines, F.col("line")).where("m is not null").select(
         node_of_log(F.col("log_file")).alias("node_id"), "log_file", "line_no", "line", *extra
     )
 
@@ -104,8 +111,7 @@ def sample_candidates(lines: DataFrame) -> DataFrame:
     Keeps ``log_file``, ``line_no`` and ``uploaded_at`` for lineage.
     """
     extra = [F.col("uploaded_at")] if "uploaded_at" in lines.columns else [F.lit(None).cast("timestamp").alias("uploaded_at")]
-    m = json_object(F.col("line"))
-    parsed = lines.select("log_file", "line_no", *extra, m.alias("m"))
+    parsed = with_json_object(lines.select("log_file", "line_no", "line", *extra), F.col("line"))
     return parsed.where(reject_reason(F.col("m")).isNull()).select(
         "log_file", "line_no", "uploaded_at", node_of_log(F.col("log_file")).alias("node_id"), *decode_sample(F.col("m"))
     )
@@ -113,8 +119,8 @@ def sample_candidates(lines: DataFrame) -> DataFrame:
 
 def telemetry_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become samples, with reason json, case or key."""
-    m = json_object(F.col("line"))
-    return lines.select("log_file", "line_no", reject_reason(m).alias("reason")).where(F.col("reason").isNotNull())
+    parsed = with_json_object(lines, F.col("line"))
+    return parsed.select("log_file", "line_no", reject_reason(F.col("m")).alias("reason")).where(F.col("reason").isNotNull())
 
 
 def first_per_key(df: DataFrame, key: list[str], order: list[str], cols: list[str]) -> DataFrame:
@@ -173,10 +179,7 @@ def decode_modem_messages(messages: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     body = F.substring(v, F.locate("{", v), F.length(v))
-    m = F.from_json(F.when(F.locate("{", v) > 0, body), "map<string,string>")
-    decoded = messages.where(v.startswith(MODEM_TOPIC)).select(
-        "msg_id", "node_id", *[c for c in ["received_at"] if c in messages.columns], m.alias("m")
-    )
+    decoded = with_json_object(messages.where(v.startswith(MODEM_TOPIC)), F.when(F.locate("{", v) > 0, body))
     out = decoded.select(
         "msg_id", "node_id", *[c for c in ["received_at"] if c in messages.columns], *decode_sample(F.col("m"))
     )

@@ -8,9 +8,11 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from cellmeter.operators import catalog as cat
 from cellmeter.operators import quality
@@ -20,12 +22,27 @@ from cellmeter.plans import tables as tbl
 from cellmeter.plans.campaign import Campaign
 from cellmeter.session import scratch_path
 from cellmeter.sources.artifacts import file_name
+from cellmeter.sources.tables import read_stored
 
 STATUS_OUTPUT = ["name", "kind", "status", "reason"]
 
 
 # --- library functions ------------------------------------------------------
 
+def new_load_id() -> str:
+    return f"load-{uuid.uuid4().hex}"
+
+
+def unseen(rows: DataFrame, path: str, key: list[str], load_id: str) -> DataFrame:
+    """The `rows` whose `key` no other load has stored at `path`; null equals null."""
+    stored = read_stored(rows.sparkSession, path)
+    if stored is None:
+        return rows
+    stored = stored.where(F.col(tbl.LOAD) != load_id).select(*[F.col(k).alias(f"_{k}") for k in key])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    return rows.join(stored, same, "left_anti")
+
+
 def record_loaded(names: DataFrame, loaded_path: str) -> None:
     """Append newly loaded names to the loaded-files table at `loaded_path`."""
     names.select(F.col("name").alias("filename"), F.current_timestamp().alias("loaded_at")).write.mode(
@@ -33,48 +50,54 @@ def record_loaded(names: DataFrame, loaded_path: str) -> None:
     ).parquet(loaded_path)
 
 
-def load_archives(c: Campaign, out: str, loaded_path: str | None = None) -> DataFrame:
-    """Load every new result file of `c` into the tables under `out`.
+def load_archives(c: Campaign, out: str, loaded_path: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Load every new result file of `c` into the tables under `out`, beside what earlier loads stored.
 
-    Writes the measurement tables and a rejects table, then records the
-    loaded names (after the tables, so a failed run records nothing).
+    Writes the measurement tables, the status of every delivered name and the
+    rejects, then records the loaded names (last, so a failed run records
+    nothing). Running a load again under its `load_id` replaces its rows.
     Returns the status of every delivered name.
     """
+    load_id = load_id or new_load_id()
     new = Campaign(c.spark, c.root, samples=c._samples, new_only=True, artifacts=c._artifacts,
                    loaded_files=c._loaded_files).keep_files()
     try:
-        tbl.write_tables(tbl.build_tables(new), out)
+        tbl.write_tables(tbl.build_tables(new), out, load_id)
     finally:
         new.release()
-    status = c.status
-    status.where(F.col("status") == "rejected").select("name", "reason").write.mode("overwrite").parquet(
-        f"{out}/rejects"
-    )
+    tbl.write_load(c.status, f"{out}/status", load_id)
+    written = c.spark.read.schema(f"{ddl(c.status)}, {tbl.LOAD} string").parquet(f"{out}/status")
+    status = written.where(F.col(tbl.LOAD) == load_id).drop(tbl.LOAD)
+    tbl.write_load(status.where("status = 'rejected'").select("name", "reason"), f"{out}/rejects", load_id)
     if loaded_path is not None:
-        record_loaded(status.where(F.col("status") == "loaded").select("name"), loaded_path)
+        record_loaded(status.where("status = 'loaded'"), loaded_path)
     return status
 
 
-def load_telemetry(lines: DataFrame, out: str) -> DataFrame:
+def ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
+def stored_experiments(spark: SparkSession, out: str) -> DataFrame:
+    """The experiments under `out`, each with the files of all its loads or batches."""
+    names = spark.read.parquet(f"{out}/status").where("status <> 'skipped'").select("name").distinct()
+    return cat.experiments(cat.with_keys(names))
+
+
+def load_telemetry(lines: DataFrame, out: str, load_id: str | None = None) -> DataFrame:
     """Load telemetry lines into ``modem_samples`` under `out`, skipping samples already stored.
 
-    Unusable lines go to ``telemetry_quarantine`` with their reason.  A
-    sample whose key is already stored is not written again, so loading the
-    same lines twice leaves the table unchanged.
+    Unusable lines go to ``telemetry_quarantine`` with their reason, beside
+    those of earlier loads. What another load has stored is not written again,
+    so loading the same lines twice leaves both tables unchanged.
     """
-    spark = lines.sparkSession
+    load_id = load_id or new_load_id()
+    path, aside = f"{out}/modem_samples", f"{out}/telemetry_quarantine"
     samples = tel.modem_samples(lines).withColumn("day", day_of(F.col("ts")))
-    path = f"{out}/modem_samples"
-    try:
-        stored = spark.read.parquet(path).select(*tel.SAMPLE_KEY)
-        new = samples.join(stored, tel.SAMPLE_KEY, "left_anti")
-        mode = "append"
-    except AnalysisException:
-        new, mode = samples, "overwrite"
-    new = tbl.conformed("modem_samples", new).drop("issues")
-    new.sortWithinPartitions("day", "node_id", "interface_name", "ts").write.mode(mode).partitionBy("day").parquet(path)
-    tel.telemetry_rejects(lines).write.mode("overwrite").parquet(f"{out}/telemetry_quarantine")
-    return spark.read.parquet(path)
+    new = tbl.conformed("modem_samples", unseen(samples, path, tel.SAMPLE_KEY, load_id)).drop("issues")
+    tbl.write_load(new.sortWithinPartitions("day", "node_id", "interface_name", "ts"), path, load_id, ("day",))
+    tbl.write_load(unseen(tel.telemetry_rejects(lines), aside, ["log_file", "line_no"], load_id), aside, load_id)
+    return lines.sparkSession.read.schema(ddl(new)).parquet(path)
 
 
 def day_counts(paths: dict[str, str], spark: SparkSession) -> DataFrame:
@@ -114,8 +137,7 @@ def load_result_archives(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "load_result_archives")
     loaded_path = f"{out}/loaded_files"
     c.loaded_files.write.mode("overwrite").parquet(loaded_path)
-    load_archives(c, out, loaded_path)
-    return c.status.select(*STATUS_OUTPUT)
+    return load_archives(c, out, loaded_path).select(*STATUS_OUTPUT)
 
 
 def incremental_archive_load(spark: SparkSession, root: str) -> DataFrame:
@@ -162,14 +184,13 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write every loaded table partitioned by day, twice, and count the stored rows per day."""
+    """Write every loaded table partitioned by day and count the stored rows per day."""
     c = Campaign(spark, root, new_only=True).keep_files()
     out = scratch_path(spark, "write_tables")
     tables = tbl.build_tables(c)
     tables["modem_samples"] = c.samples.withColumn("day", day_of(F.col("ts")))
     try:
-        for _ in range(2):
-            paths = tbl.write_tables(tables, out)
+        paths = tbl.write_tables(tables, out)
     finally:
         c.release()
     return day_counts(paths, spark)

@@ -106,6 +106,9 @@ TABLES = {
         ["node_id", "interface_name", "ts"], ("ip_address", "internal_ip_address"),
     ),
 }
+#: Column that says which load stored a row, and its value where a table has a single load.
+LOAD, FIRST_LOAD = "load_id", "load-first"
+TASKS_PER_DAY = 8
 HEADER_ID = {"dns_lookups": "dns_id", "traceroutes": "traceroute_id", "pings": "ping_id", "fetches": "fetch_id"}
 
 
@@ -171,29 +174,33 @@ def conformed(name: str, df: DataFrame) -> DataFrame:
     return conform(df, full, keys, addresses)
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write `df` partitioned by day, replacing only the days it holds.
+def write_load(df: DataFrame, path: str, load_id: str, by: tuple[str, ...] = ()) -> None:
+    """Write `df` as the part of the table that belongs to `load_id`.
 
-    Rows are range-partitioned on (day, sort columns) first, so each task
-    covers a contiguous run of days and writes few, ordered files, while a
-    busy day is split over several tasks.  Dynamic partition overwrite
-    makes a replayed write idempotent.
+    Repeating a load replaces its own rows; those of other loads stay.
     """
-    keys = ["day", *(sort_by or [])]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    out = df.withColumn(LOAD, F.lit(load_id))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD, *by).parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, load_id: str = FIRST_LOAD) -> None:
+    """Write `df` partitioned by load and day, replacing only the days of this load that it holds.
+
+    A day's rows go to a few tasks by a hash of their leading columns, so a
+    busy day is shared out; small days are put together again when the
+    shuffle's sizes are known.
+    """
+    share = F.pmod(F.xxhash64(*[c for c in df.columns if c != "day"][:3]), F.lit(TASKS_PER_DAY))
+    out = df.repartition("day", share).sortWithinPartitions("day", *(sort_by or []))
+    write_load(out, path, load_id, ("day",))
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, load_id: str = FIRST_LOAD) -> dict[str, str]:
     """Conform and write every table under `root`; returns the table paths."""
     paths = {}
     for name, df in tables.items():
         p = f"{root.rstrip('/')}/{name}"
         sort = [HEADER_ID[name]] if name in HEADER_ID else None
-        write_table(conformed(name, df).drop("issues"), p, sort)
+        write_table(conformed(name, df).drop("issues"), p, sort, load_id)
         paths[name] = p
     return paths
-
-
-def context_block_columns() -> list[str]:
-    return list(ctx.CONTEXT_COLUMNS)

@@ -8,8 +8,10 @@ already tabled, as loose files in a folder, or inside archives.
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
+import zlib
 from typing import Iterator
 
 import pandas as pd
@@ -76,7 +78,8 @@ def archive_members(spark: SparkSession, root: str, suffixes=(".txt", ".curl", "
 
     One row per member with one of `suffixes`; a corrupt archive gives one
     row with NULL member and the error text instead, so the rest still load.
-    Each archive is one task's input, so an archive must fit in a task.
+    An archive is read to its end first, which verifies its checksum: a damaged
+    one gives no member at all. An archive must fit in a task's memory.
     """
     base = root.rstrip("/") + "/"
     raw = (
@@ -95,19 +98,19 @@ def archive_members(spark: SparkSession, root: str, suffixes=(".txt", ".curl", "
     # import of this package needed there.
     def members(pdf_iter: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in pdf_iter:
-            out = []
             for path, data in zip(pdf["path"], pdf["content"]):
+                out = []
                 try:
-                    with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
+                    with tarfile.open(fileobj=io.BytesIO(gzip.decompress(data)), mode="r:") as tar:
                         for m in tar:
                             if not m.isfile() or not m.name.endswith(wanted):
                                 continue
                             f = tar.extractfile(m)
                             text = f.read().decode("utf-8", errors="replace") if f else ""
                             out.append((path, m.name, text, None))
-                except (tarfile.TarError, OSError, EOFError, ValueError) as e:
-                    out.append((path, None, None, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
+                except (tarfile.TarError, zlib.error, OSError, EOFError, ValueError) as e:
+                    out = [(path, None, None, f"{type(e).__name__}: {e}")]
+                yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
 
     return raw.mapInPandas(members, MEMBER_SCHEMA)
 

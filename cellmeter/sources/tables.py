@@ -1,17 +1,36 @@
-"""Access to the input tables stored as Parquet under one root folder."""
+"""Access to tables stored as Parquet, on any file system that Spark reads."""
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = ("artifacts", "modem_log_lines", "packet_exports", "bus_messages", "nodes", "loaded_files")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists in the store it names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` from `root`, stored either as `name.parquet` or as a folder `name`."""
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
-    return spark.read.parquet(path)
+    path = f"{root.rstrip('/')}/{name}"
+    return spark.read.parquet(path if path_exists(spark, path) else f"{path}.parquet")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table written at `path`, or None if there is none or it holds no rows yet.
+
+    Any other problem, such as damaged files, is raised: taking it for an
+    empty table would make a load store everything again.
+    """
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise

@@ -79,3 +79,85 @@ def test_orphans(spark):
     nodes = spark.createDataFrame([(1,)], "node_id int")
     got = sorted(tuple(r) for r in quality.orphans(packets, fetches, exps, nodes).collect())
     assert got == [("node", "2"), ("packets", "tcp_b")]
+
+
+def ping_file(n, start=900, node=7):
+    """A made-up ping result of one node, named for its address."""
+    ip = f"198.51.100.{n}"
+    return f"{node}/a{n}.tar.gz", f"results/fping_h.example_usb0_{ip}_{start}_{node}.txt", f"{ip} : xmt/rcv/%loss = 1/1/0%, min/avg/max = 1.0/1.0/1.0\n"
+
+
+def deliveries(spark, rows, tmp):
+    """A campaign over `rows` alone; its other tables are empty."""
+    import datetime as dt
+
+    spark.createDataFrame([], "filename string, line_no int, line string").write.mode("overwrite").parquet(f"{tmp}/packet_exports")
+    arts = spark.createDataFrame([(*r, dt.datetime(2017, 3, 1)) for r in rows], "source string, filename string, content string, uploaded_at timestamp")
+    return arts
+
+
+def test_loads_of_one_day_keep_each_others_rows(spark, tmp_path):
+    out, loaded = str(tmp_path / "out"), str(tmp_path / "loaded")
+    spark.createDataFrame([], "filename string, loaded_at timestamp").write.parquet(loaded)
+
+    def deliver(rows, load_id):
+        c = Campaign(spark, str(tmp_path), artifacts=deliveries(spark, rows, tmp_path), loaded_files=spark.read.parquet(loaded))
+        return {r["name"]: r["status"] for r in load.load_archives(c, out, loaded, load_id).collect()}
+
+    broken = ("7/b.tar.gz", "results/fping_h.example_usb0_198.51.100.9_900_7.txt", "")
+    assert set(deliver([ping_file(1), broken], "load-a").values()) == {"loaded", "rejected"}
+    second = deliver([ping_file(1), ping_file(2), ("7/c.tar.gz", "results/other_x.txt", "?")], "load-b")
+    assert sorted(second.values()) == ["loaded", "rejected", "skipped"]
+    assert {r["dst_ip"] for r in spark.read.parquet(f"{out}/pings").collect()} == {"198.51.100.1", "198.51.100.2"}
+    assert spark.read.parquet(f"{out}/rejects").count() == 2
+    assert [(r["files"], r["kinds"]) for r in load.stored_experiments(spark, out).collect()] == [(3, ["fping"])]
+    # The same load again, as after a failure before its names were recorded.
+    c = Campaign(spark, str(tmp_path), artifacts=deliveries(spark, [ping_file(1), broken], tmp_path), loaded_files=spark.read.parquet(loaded).limit(0))
+    load.load_archives(c, out, None, "load-a")
+    assert spark.read.parquet(f"{out}/pings").count() == 2 and spark.read.parquet(f"{out}/rejects").count() == 2
+
+
+def test_telemetry_loads_add_up(spark, tmp_path):
+    rows = [(f"metadata_{n}_1.txt", 1, f'{{"Timestamp": {ts}, "InterfaceName": "usb0"}}') for n, ts in ((7, 5), (8, 6), ("x", 7))] + [("metadata_7_1.txt", 2, "{")]
+    lines = spark.createDataFrame(rows, "log_file string, line_no int, line string")
+    more = spark.createDataFrame([("metadata_7_2.txt", 1, "nothing"), ("metadata_7_2.txt", 2, '{"Timestamp": 8, "InterfaceName": "usb0"}')], lines.schema)
+    out = str(tmp_path)
+    for part, samples, aside in ((lines, 3, 1), (more, 4, 2), (lines, 4, 2)):
+        assert load.load_telemetry(part, out).count() == samples
+        assert spark.read.parquet(f"{out}/telemetry_quarantine").count() == aside
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    from cellmeter.sources.tables import read_stored
+
+    assert read_stored(spark, str(tmp_path / "none")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_text("no parquet")
+    with pytest.raises(Exception):
+        read_stored(spark, str(tmp_path / "damaged")).count()
+
+
+def test_damaged_archives_give_no_members(spark, tmp_path):
+    import io
+    import random
+    import tarfile
+
+    from cellmeter.sources.artifacts import read_archives
+
+    rng = random.Random(1)
+    data = io.BytesIO()
+    with tarfile.open(fileobj=data, mode="w:gz") as tar:
+        for i in range(40):
+            text = "".join(rng.choices("abcdef \n", k=500)).encode()
+            info = tarfile.TarInfo(f"results/f{i}.txt")
+            info.size = len(text)
+            tar.addfile(info, io.BytesIO(text))
+    good = data.getvalue()
+    damaged = bytearray(good)
+    for at in range(4000, 4020):
+        damaged[at] ^= 255
+    for name, content in (("good", good), ("cut", good[: len(good) // 2]), ("damaged", bytes(damaged)), ("text", b"no archive")):
+        (tmp_path / f"{name}.tar.gz").write_bytes(content)
+    members, corrupt = read_archives(spark, str(tmp_path))
+    assert [(r["path"], r["count"]) for r in members.groupBy("path").count().collect()] == [("good.tar.gz", 40)]
+    assert {r["path"] for r in corrupt.collect()} == {"cut.tar.gz", "damaged.tar.gz", "text.tar.gz"}

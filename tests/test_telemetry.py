@@ -2,7 +2,7 @@
 
 from cellmeter.operators import telemetry as tel
 
-LINE = ('{"DataId":"MONROE.META.DEVICE.MODEM","DataVersion":2,"Timestamp":990.25,"InterfaceName":"usb0",'
+LINE = ('{"DataId":"META.DEVICE.MODEM","DataVersion":2,"Timestamp":990.25,"InterfaceName":"usb0",'
         '"InternalInterface":"op0","IPAddress":"192.0.2.100","IMSIMCCMNC":"99901",'
         '"Operator":"Example Mobile Network Ltd","DeviceMode":5,"DeviceState":3,"RSSI":-71}')
 
@@ -48,3 +48,11 @@ def test_bus_messages(spark):
     ], "msg_id long, node_id int, value string")
     out = tel.decode_modem_messages(msgs).collect()
     assert [(r["msg_id"], r["interface_name"], r["ts"]) for r in out] == [(1, "usb0", 990.25)]
+
+
+def test_a_line_holds_one_object_and_nothing_else(spark):
+    df = lines(spark, [("metadata_7_1.txt", i, line) for i, line in enumerate([LINE, f" {LINE}\t", LINE + " xyz", LINE + LINE, LINE + "," + LINE, "[]", "7", "{}"])])
+    assert {r["line_no"] for r in tel.read_modem_logs(df).collect()} == {0, 1, 7}
+    assert {r["line_no"]: r["reason"] for r in tel.telemetry_rejects(df).collect()} == {**dict.fromkeys(range(2, 7), "json"), 7: "key"}
+    plan = tel.modem_samples(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
