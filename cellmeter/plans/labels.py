@@ -9,11 +9,13 @@ experiment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.operators import context as ctx
 from cellmeter.operators import temporal
+from cellmeter.operators.catalog import name_stem
+from cellmeter.operators.fetch import packet_handshake
 from cellmeter.operators.fleet import day_of
 from cellmeter.operators.telemetry import STATE_COLUMNS
 from cellmeter.plans.campaign import Campaign
@@ -135,6 +137,39 @@ def ping_rtt_by_operator(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def least_covering(value: str, share: float) -> Column:
+    """The least measured value that at least `share` of the group's values do not exceed."""
+    return F.expr(f"percentile_disc({share}) within group (order by {value})")
+
+
+def resolver_latency_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    """DNS query time per resolver, operator and radio technology, over lookups with an accepted context."""
+    c = Campaign(spark, root)
+    known = c.enriched_lookups.where("context_ok").select("name", "operator", "network_technology")
+    timed = c.lookups.select("name", "resolver_name", "query_time_ms").join(known, "name")
+    return timed.groupBy("resolver_name", "operator", "network_technology").agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.avg("query_time_ms").alias("mean_ms"),
+        least_covering("query_time_ms", 0.5).cast("int").alias("p50_ms"),
+        least_covering("query_time_ms", 0.95).cast("int").alias("p95_ms"),
+        F.max("query_time_ms").cast("int").alias("max_ms"),
+    )
+
+
+def handshake_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    """TCP handshake time per operator and protocol, over captured fetches that inherited a context."""
+    c = Campaign(spark, root)
+    known = ctx.inherit_context(c.fetches, c.donors).where("context_ok").select(
+        name_stem(F.col("name")).alias("stem"), "operator", "protocol"
+    )
+    return packet_handshake(c.packets, known).join(known, "stem").groupBy("operator", "protocol").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count("handshake_s").alias("handshakes"),
+        F.avg("handshake_s").alias("mean_handshake_s"),
+        least_covering("handshake_s", 0.5).alias("p50_handshake_s"),
+    )
+
+
 # Relative accuracy of the approximate percentiles: rank error at most 1/ACCURACY.
 QUANTILE_ACCURACY = 10000
 
