@@ -34,10 +34,8 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text: doc_id, n_ids, ids, same_text."""
-    model = vocabulary(PIECES)
-    docs = _documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.withColumn("ids", piece_codec.encode(F.col("text"), model))
-    return ids.select("doc_id", F.size("ids").alias("n_ids"), "ids", (piece_codec.decode(F.col("ids"), model) == F.col("text")).alias("same_text"))
+    found = _documents(spark, root).select("doc_id", piece_codec.encode_and_compare(F.col("text"), vocabulary(PIECES)).alias("p"))
+    return found.select("doc_id", F.size("p.ids").alias("n_ids"), "p.ids", "p.same_text")
 
 
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:

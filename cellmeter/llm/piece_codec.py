@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, processor, slices, text_pieces
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+REMEMBERED, REMEMBERED_CHARS = 600_000, 64
 
 
 class PieceCodec:
@@ -133,6 +133,21 @@ def encode(text: Column, model: bytes, weights: str = "ranks") -> Column:
     return ids(text)
 
 
+def encode_and_compare(text: Column, model: bytes, weights: str = "ranks") -> Column:
+    """struct<ids: array<int>, same_text: boolean>: the ids of `text`, and whether they decode to it.
+
+    Does both in one Python process; null counts as the empty text.
+    """
+
+    @F.pandas_udf("ids array<int>, same_text boolean")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = codec(model, weights)
+        ids = own.encode(texts.tolist())
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same_text": [own.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+
+    return both(text)
+
+
 def decode(ids: Column, model: bytes, weights: str = "ranks") -> Column:
     """string: the text of `ids`; empty for no ids, null for null.
 
