@@ -31,7 +31,7 @@ UNDETERMINED = "und"
 #: Probability of a letter that is no piece, and what every piece gets beside its counts.
 UNKNOWN, SMOOTHING = 1e-7, 0.01
 #: Words that a task or worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, processor, slices, text_pieces
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 600_000, 64
+REMEMBERED, REMEMBERED_CHARS = 300_000, 64
 
 
 class PieceCodec:
