@@ -13,17 +13,18 @@ letters (scripts without spaces) are scored in slices of that length.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.pieces import SPACE, PieceTable, by_length, slices, text_pieces
+from cellmeter.llm.pieces import SPACE, PieceTable, by_length, parts, text_pieces
 from cellmeter.llm.storage import stored
 
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
@@ -101,22 +102,23 @@ def expected_counts(vocabulary: bytes, pieces: np.ndarray, words: list[str], cou
 def _word_counts(docs: DataFrame) -> DataFrame:
     """(lang, word, n) over the documents of `docs` (text, lang)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                for text in texts:
-                    seen.update([(lang, w) for w in words_of(text)])
-                    if len(seen) > REMEMBERED:
-                        yield rows(seen)
-                        seen.clear()
-        if seen:
-            yield rows(seen)
-
-    def rows(seen: Counter) -> pd.DataFrame:
-        return pd.DataFrame([(lang, word, n) for (lang, word), n in seen.items()], columns=["lang", "word", "n"])
-
-    counts = docs.select("text", "lang").mapInPandas(count, "lang string, word string, n long")
+            for part in parts(batch, batch["text"]):
+                for text, lang in zip(part["text"].to_pylist(), part["lang"].to_pylist()):
+                    seen[lang].update(words_of(text))
+                if sum(map(len, seen.values())) > REMEMBERED:
+                    yield from rows(seen)
+                    seen.clear()
+        yield from rows(seen)
+
+    def rows(seen: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, words in seen.items():
+            columns = [pa.array([lang] * len(words), pa.string()), pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+
+    counts = docs.select("text", "lang").mapInArrow(count, "lang string, word string, n long")
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
@@ -168,10 +170,7 @@ class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model, self.row, self.score = model, {}, np.zeros((0, len(model.languages)))
 
-    def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        return pd.DataFrame([found for part in slices(texts) for found in self._predict(part)], columns=["lang", "score"])
-
-    def _predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         model = self.model
         split = [words_of(t) if model.languages else [] for t in texts]
         if len(self.row) > REMEMBERED:
@@ -201,12 +200,15 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """
     key = model.pieces.tobytes()[:4096] + repr(model.languages).encode()
 
-    @F.pandas_udf("lang string, score double")
-    def best(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double")
+    def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if key not in _SCORERS:
             _SCORERS.clear()
             _SCORERS[key] = _Scorer(model)
-        return _SCORERS[key].predict(texts.tolist())
+        for batch in batches:
+            for texts in parts(batch, batch):
+                lang, score = zip(*_SCORERS[key].predict(texts.to_pylist())) if len(texts) else ((), ())
+                yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     # A filter on the result would otherwise run the function a second time.
     return best.asNondeterministic()(text)

@@ -14,10 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.pieces import slices
+from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
@@ -40,23 +41,22 @@ class _Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
-        for part in slices(texts):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
-            split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in part]
-            known = self.known
-            new = {w for w in set().union(*split) if w not in known}
-            # A stop or comma at the end of a word is a token of its own.
-            ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-            whole = [w for w in (new - ended).union([b".", b","], [w[:-1] for w in ended]) if w not in known]
-            known.update(zip(whole, map(self._bytes, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False))))
-            known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
-            for text, words in zip(part, split):
-                yield b"".join([known[w] for w in words]) if words else self._bytes(self.tokenizer.encode(text, add_special_tokens=False))
-            for w in new.union(whole):
-                if len(w) > REMEMBERED_BYTES:
-                    del known[w]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
+        split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in texts]
+        known = self.known
+        new = {w for w in set().union(*split) if w not in known}
+        # A stop or comma at the end of a word is a token of its own.
+        ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+        whole = [w for w in (new - ended).union([b".", b","], [w[:-1] for w in ended]) if w not in known]
+        known.update(zip(whole, map(self._bytes, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False))))
+        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
+        for text, words in zip(texts, split):
+            yield b"".join([known[w] for w in words]) if words else self._bytes(self.tokenizer.encode(text, add_special_tokens=False))
+        for w in new.union(whole):
+            if len(w) > REMEMBERED_BYTES:
+                del known[w]
 
     @staticmethod
     def _bytes(found) -> bytes:
@@ -72,19 +72,21 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, size: int) -> D
     """(doc_id, piece, start, length, ids_crc32): each document's ids and `end_id`, cut every `size` tokens."""
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _encoder(tokenizer)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], own.encode(batch["text"].tolist())):
-                ids += end
-                for k, a in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[a : a + 4 * size]
-                    rows.append((doc_id, k, a // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": batch["doc_id"].dtype})
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
+            for docs in parts(batch, batch["text"]):
+                rows = []
+                for doc_id, ids in zip(docs["doc_id"].to_pylist(), own.encode(docs["text"].to_pylist())):
+                    ids += end
+                    for k, a in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[a : a + 4 * size]
+                        rows.append((doc_id, k, a // 4, len(part) // 4, zlib.crc32(part)))
+                columns = list(zip(*rows)) or [()] * 5
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, PIECE)
 
 
 class OpenBins:

@@ -15,14 +15,16 @@ that BPE merges give.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, processor, slices, text_pieces
+from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, parts, processor, text_pieces
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
 REMEMBERED, REMEMBERED_CHARS = 300_000, 64
@@ -96,9 +98,6 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null and empty texts."""
-        return [ids for part in slices(texts) for ids in self._encode(part)]
-
-    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -123,12 +122,20 @@ def codec(model: bytes, weights: str) -> PieceCodec:
     return PieceCodec(model, weights)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """The ids of several texts as one Arrow array of lists."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+
+
 def encode(text: Column, model: bytes, weights: str = "ranks") -> Column:
     """array<int>: the ids of `text`; empty for null or empty texts."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(model, weights).encode(texts.tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in parts(batch, batch):
+                yield _lists(codec(model, weights).encode(texts.to_pylist()))
 
     return ids(text)
 
@@ -139,11 +146,15 @@ def encode_and_compare(text: Column, model: bytes, weights: str = "ranks") -> Co
     Does both in one Python process; null counts as the empty text.
     """
 
-    @F.pandas_udf("ids array<int>, same_text boolean")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("ids array<int>, same_text boolean")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model, weights)
-        ids = own.encode(texts.tolist())
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same_text": [own.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+        for batch in batches:
+            for part in parts(batch, batch):
+                texts = part.to_pylist()
+                ids = own.encode(texts)
+                same = pa.array([own.decode(i) == (t or "") for i, t in zip(ids, texts)], pa.bool_())
+                yield pa.StructArray.from_arrays([_lists(ids), same], ["ids", "same_text"])
 
     return both(text)
 

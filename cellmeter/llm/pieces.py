@@ -10,8 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: SentencePiece writes a space as this character.
 SPACE = "▁"
@@ -65,16 +68,15 @@ class PieceTable:
         return found
 
 
-def slices(texts: list[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
-    """`texts` in order, in lists of about `characters`: their words take much more memory than they do."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text or "")
-        if size >= characters:
-            yield part
-            part, size = [], 0
-    yield part
+def parts(rows: pa.Array | pa.RecordBatch, texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array | pa.RecordBatch]:
+    """`rows` in order, in slices with about `size` bytes of `texts`.
+
+    An Arrow batch may hold a hundred megabytes of text, and Python strings and
+    what is made of them take much more memory than Arrow's buffers do.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]):
+        yield rows.slice(a, b - a)
 
 
 def by_length(words: list[str], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
