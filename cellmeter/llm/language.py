@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import SPACE, PieceTable, by_length, parts, text_pieces
 from cellmeter.llm.storage import stored
+from cellmeter.llm.worker_memory import kept
 
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 UNDETERMINED = "und"
@@ -190,9 +191,6 @@ class _Scorer:
         return out
 
 
-_SCORERS: dict[bytes, _Scorer] = {}
-
-
 def predict(text: Column, model: LanguageModel) -> Column:
     """struct<lang: string, score: double>: the likeliest language and its probability among those learned.
 
@@ -202,12 +200,10 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if key not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[key] = _Scorer(model)
+        scorer = kept(("language", key), lambda: _Scorer(model))
         for batch in batches:
             for texts in parts(batch, batch):
-                lang, score = zip(*_SCORERS[key].predict(texts.to_pylist())) if len(texts) else ((), ())
+                lang, score = zip(*scorer.predict(texts.to_pylist())) if len(texts) else ((), ())
                 yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     # A filter on the result would otherwise run the function a second time.

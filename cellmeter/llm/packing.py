@@ -10,7 +10,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
+from cellmeter.llm.worker_memory import kept
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
 REMEMBERED, REMEMBERED_BYTES = 1_000_000, 64
@@ -63,9 +63,8 @@ class _Encoder:
         return struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer: bytes) -> _Encoder:
-    return _Encoder(tokenizer)
+    return kept(("packing", tokenizer), lambda: _Encoder(tokenizer))
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, size: int) -> DataFrame:

@@ -16,7 +16,6 @@ that BPE merges give.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import BLOCK, SPACE, WORD, PieceTable, by_length, parts, processor, text_pieces
+from cellmeter.llm.worker_memory import kept
 
 #: Words that a worker remembers before it starts afresh, and the longest of them.
 REMEMBERED, REMEMBERED_CHARS = 300_000, 64
@@ -117,9 +117,8 @@ class PieceCodec:
         return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=2)
 def codec(model: bytes, weights: str) -> PieceCodec:
-    return PieceCodec(model, weights)
+    return kept(("pieces", model, weights), lambda: PieceCodec(model, weights))
 
 
 def _lists(ids: list[np.ndarray]) -> pa.ListArray:

@@ -6,10 +6,13 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cellmeter.llm import fingerprints, html_text, language, line_dedup, packing, personal_data, pieces, quality, secret_scan, simhash
 from cellmeter.llm.piece_codec import PieceCodec
+from cellmeter.llm.pieces import parts
+from cellmeter.llm.worker_memory import kept
 
 ODD = ["", " ", "\n\n", "a", "é́ 漢字 \U0001F600", "x" * 5000, "tab\tand\x1cseparator\x85", "a  b   c ", "\x00nul"]
 
@@ -209,3 +212,18 @@ def test_token_ids_equal_the_tokenizers():
     texts = ODD + ["It's THE end, Straße x 42!\n<|endoftext|> e ́", "ΑΣ Σ", "A.B. c., d.. 'S. 5, É. ß. it's, ²., .", "<|ENDOFTEXT|>."]
     for text, ids in zip(texts * 2, own.encode(texts * 2), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_worker_keeps_one_thing_at_a_time():
+    made = []
+    for key in ("a", "a", "b", "a"):
+        assert kept(key, lambda: made.append(key) or [key]) == [key]
+    assert made == ["a", "b", "a"]
+
+
+def test_slices_of_a_batch_hold_every_row_in_order():
+    texts = pa.array(["x" * 5, None, "", "é" * 9, "y" * 40, "z"])
+    for size in (1, 7, 16, 1 << 20):
+        assert [t for part in parts(texts, texts, size) for t in part.to_pylist()] == texts.to_pylist()
+    assert len(list(parts(texts, texts, 16))) > 1
+    assert [len(p) for p in parts(texts[:0], texts[:0])] == [0]
