@@ -212,7 +212,7 @@ def resolver_agreement(answers: DataFrame) -> DataFrame:
     )
 
 
-def distinct_servers_per_target(answers: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_servers_per_target(answers: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct IPv4 addresses per (target, resolver) and per target overall.
 
     Uses mergeable HLL sketches: one sketch per (target, resolver) is built
