@@ -5,11 +5,12 @@ found by their form. Other long strings are secrets if they look drawn at
 random. A battery of tests asks that, for the alphabet each is written in: are
 its characters equally frequent (chi-squared), do they change sides of the
 alphabet as often as chance would have it (runs), and does none depend on the
-one before (serial correlation)? Ordinary long words pass now and then, so a
-string must also have fewer repeated characters than text of its length would.
-That second probability comes from the letter frequencies of all documents, and
-the Benjamini-Hochberg rule on it keeps the share of false finds down among the
-strings of one alphabet and length.
+one before (serial correlation)? Ordinary long words, slugs and paths pass now
+and then, so a string must also be far likelier as random characters than as
+words, whose pairs of characters are counted over all documents. If it is words,
+a ratio of r or more comes up with probability 1 / r at most. The
+Benjamini-Hochberg rule on that probability keeps the share of false finds down
+among the strings of one alphabet and length.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ PLACE = {name: {c: i for i, c in enumerate(a)} for name, a in ALPHABETS.items()}
 BANDS = (24, 32, 48, 64, 128)
 #: Least probability under chance for the battery, and steps to a power of ten in which the other one is counted.
 CHANCE, STEPS, LAST = 0.001, 10, 400
+#: What a character is in a word: one of 26 letters in either case, a digit, or a gap between words; other alphabets are left out.
+DIGITS, GAP, OTHER = 26, 27, 28
+ROLE = np.array([LOWER.find(chr(b).lower()) if chr(b).isalpha() else DIGITS if chr(b) in DIGIT else GAP for b in range(128)] + [OTHER] * 128)
+#: Share of pairs that follow no rule, and of small letters after which a capital begins a new word.
+ODD_PAIRS, NEW_WORD = 0.2, 0.05
 
 
 def encoding(token: str) -> str | None:
@@ -81,18 +87,32 @@ def looks_random(token: str, alphabet: str) -> float:
     return math.exp(-x) * (1 + x + x * x / 2)
 
 
-def repeats_like_text(token: str, frequencies: dict[str, tuple[float, float]], alphabet: str) -> float:
-    """Probability that text of this length in the alphabet has as few equal pairs of characters.
+def word_pairs(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """For each alphabet, the log10 probability of every character (column) after every other (row) in words.
 
-    `frequencies` gives, for each alphabet, the sums of the squared and cubed
-    shares of its characters in text.
+    The last row is for the first character. `counts` (role, next role) are
+    those of text. Words may be in any case and joined by signs or capitals.
     """
-    token = token.rstrip("=")
-    n = len(token)
-    pairs = sum(c * (c - 1) for c in Counter(token).values()) / 2
-    two, three = frequencies[alphabet]
-    spread = n * (n - 1) / 2 * (two - two * two) + n * (n - 1) * (n - 2) * max(three - two * two, 0)
-    return math.erfc(-(pairs + 0.5 - n * (n - 1) / 2 * two) / math.sqrt(2 * max(spread, 1e-9))) / 2
+    seen = counts[:OTHER, :OTHER] + 1 / OTHER
+    follows = (1 - ODD_PAIRS) * seen / seen.sum(axis=1, keepdims=True) + ODD_PAIRS / OTHER
+    out = {}
+    for name, alphabet in ALPHABETS.items():
+        role = ROLE[[ord(c) for c in alphabet]]
+        small, capital = (np.array([c in case for c in alphabet]) for case in (LOWER, UPPER))
+        p = follows[np.append(role, GAP)][:, role]
+        p[:, role == DIGITS] /= 10
+        p[:, role == GAP] /= max((role == GAP).sum(), 1)
+        p[:, small | capital] /= 2
+        p[np.ix_(np.append(small, False), small)] *= 2 * (1 - NEW_WORD)
+        p[np.ix_(np.append(small, False), capital)] = 2 * NEW_WORD * p[-1, capital]
+        out[name] = np.log10(p / p.sum(axis=1, keepdims=True))
+    return out
+
+
+def reads_as_words(token: str, pairs: dict[str, np.ndarray], alphabet: str) -> float:
+    """Log10 of the highest probability that words in this alphabet look as random as `token`."""
+    at = [PLACE[alphabet][c] for c in token.rstrip("=")]
+    return min(0.0, float(pairs[alphabet][[-1, *at[:-1]], at].sum()) + len(at) * math.log10(len(ALPHABETS[alphabet])))
 
 
 def certain_spans(text: str) -> list[Span]:
@@ -102,7 +122,7 @@ def certain_spans(text: str) -> list[Span]:
     return found + [(*m.span(), "hex", None) for m in HEX.finditer(text)]
 
 
-def find_spans(text: str, frequencies: dict[str, tuple[float, float]]) -> list[Span]:
+def find_spans(text: str, pairs: dict[str, np.ndarray]) -> list[Span]:
     """Certain spans, and other long strings with ``alphabet-length band:probability`` as their pattern."""
     certain = certain_spans(text)
     found = list(certain)
@@ -110,30 +130,34 @@ def find_spans(text: str, frequencies: dict[str, tuple[float, float]]) -> list[S
         alphabet = encoding(m[0])
         if alphabet and not overlaps(*m.span(), certain):
             band = sum(len(m[0]) > b for b in BANDS)
-            p = repeats_like_text(m[0], frequencies, alphabet) if looks_random(m[0], alphabet) >= CHANCE else 1.0
-            found.append((*m.span(), "random", f"{alphabet}-{band}:{min(LAST, int(-STEPS * math.log10(max(p, 1e-300))))}"))
+            p = reads_as_words(m[0], pairs, alphabet) if looks_random(m[0], alphabet) >= CHANCE else 0.0
+            found.append((*m.span(), "random", f"{alphabet}-{band}:{min(LAST, int(-STEPS * p))}"))
     return in_order(found, KINDS)
 
 
-def character_frequencies(docs: DataFrame) -> dict[str, tuple[float, float]]:
-    """For each alphabet, the sums of squared and cubed shares of its characters in all texts."""
+def count_pairs(text: bytes) -> np.ndarray:
+    """How often each role follows each other one in `text`, with a gap before and after it."""
+    role = ROLE[np.frombuffer(b" " + text + b" ", np.uint8)]
+    return np.bincount(role[:-1] * (OTHER + 1) + role[1:], minlength=(OTHER + 1) ** 2)
+
+
+def character_pairs(docs: DataFrame) -> np.ndarray:
+    """Counts (role, next role) over all texts, without the long strings that are to be judged."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(256, np.int64)
+        total = np.zeros((OTHER + 1) ** 2, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 if text:
-                    total += np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        yield pd.DataFrame({"byte": range(256), "n": total})
+                    total += count_pairs(text)
+        yield pd.DataFrame({"pair": range(len(total)), "n": total})
 
-    counted = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "byte int, n long")
-    n = {r["byte"]: r["n"] for r in counted.groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    out = {}
-    for name, alphabet in ALPHABETS.items():
-        share = np.array([n.get(ord(c), 0) + 1.0 for c in alphabet])
-        share /= share.sum()
-        out[name] = (float((share**2).sum()), float((share**3).sum()))
-    return out
+    words = F.regexp_replace("text", "[A-Za-z0-9+/_=-]{20,}+", " ").cast("binary")
+    counted = docs.select(words.alias("text")).mapInPandas(count, "pair int, n long")
+    out = np.zeros((OTHER + 1) ** 2)
+    for r in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        out[r["pair"]] = r["n"]
+    return out.reshape(OTHER + 1, OTHER + 1)
 
 
 def discoveries(counts: dict[str, int], false_share: float = 0.01) -> list[str]:
@@ -161,6 +185,6 @@ def secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     strings that look random). Null and empty texts have none; a repeated row
     is reported again.
     """
-    frequencies = character_frequencies(docs)
-    table = span_table(docs, lambda text: find_spans(text, frequencies), "secrets")
+    pairs = word_pairs(character_pairs(docs))
+    table = span_table(docs, lambda text: find_spans(text, pairs), "secrets")
     return report(table, KINDS, discoveries(pattern_counts(table), false_share))

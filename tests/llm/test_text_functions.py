@@ -137,7 +137,8 @@ def test_labelers_are_weighed_by_agreement():
 
 def test_random_strings_stand_out_from_words():
     rng = random.Random(4)
-    plain = {name: (0.066, 0.0056) for name in secret_scan.ALPHABETS}
+    text = " ".join(rng.choices(["the", "nothing", "lion", "enter", "mention", "Rent"], k=4000)).encode()
+    plain = secret_scan.word_pairs(secret_scan.count_pairs(text).reshape(29, 29))
     keys = ["".join(rng.choices(secret_scan.ALPHABETS["base64"], k=44)) for _ in range(40)]
     words = ["".join(rng.choices(["the", "ing", "ion", "ent", "er", "Re"], k=16)) for _ in range(400)]
     counts, where = {}, {}

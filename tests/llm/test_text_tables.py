@@ -149,6 +149,20 @@ def test_personal_data_and_secrets(docs, empty):
     assert {r["t"] for r in masked} == {None, "repeated row with mail [email]"}
 
 
+def test_short_keys_are_found_among_many_slugs_and_paths(spark):
+    # The keys are drawn at random for this test.
+    rng = random.Random(6)
+    words = "the quick router guide for beginners install python packages from summer holiday photo album how to bake bread with whole wheat flour".split()
+    rows = [(i, prose(rng, words, 200)) for i in range(50)]
+    rows += [(1000 + i, "see " + rng.choice("-/_").join(rng.choices(words, k=rng.randint(5, 8)))) for i in range(12_000)]
+    alphabets = [secret_scan.ALPHABETS[a] for a in ("base64", "base64url", "base32", "lower")]
+    keys = {100_000 + i: "".join(rng.choices(alphabets[i % 4], k=rng.choice([20, 24, 32, 40]))) for i in range(120)}
+    rows += [(i, "use " + key) for i, key in keys.items()]
+    got = secret_scan.secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("spans <> ''").collect()
+    found = {r["doc_id"] for r in got}
+    assert len(found & set(keys)) >= 108 and len(found - set(keys)) <= 2
+
+
 def test_quality_is_calibrated_on_labels(spark, docs, empty):
     rng = random.Random(2)
     junk = [(1000 + i, " ".join(w + rng.choice(["$$$", "%%", "###"]) for w in prose(rng, "alpha beta gamma delta".split(), 60).split())) for i in range(9)]
