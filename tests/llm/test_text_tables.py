@@ -174,6 +174,19 @@ def test_quality_is_calibrated_on_labels(spark, docs, empty):
     assert all(r["kept"] != r["base_failed"] for r in quality.judge(df, labels.limit(0)).collect())
 
 
+def test_labels_alone_tell_which_texts_are_junk(spark):
+    # The junk is made up for this test: very long words, or a tiny vocabulary.
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(3000)]
+    rows = [(i, prose(rng, words, rng.randint(80, 200))) for i in range(400)]
+    rows += [(1000 + i, " ".join("".join(rng.choices("abcdefgh", k=50)) for _ in range(100))) for i in range(20)]
+    rows += [(2000 + i, " ".join(w for _ in range(50) for w in (rng.choice(["ab", "cde", "fg"]), rng.choice(["hij", "kl", "mn"])))) for i in range(20)]
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, _ in rows if i % 2 == 0], "doc_id long, quality int")
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("not base_failed").collect()
+    good, junk = ([r["kept"] for r in got if (r["doc_id"] < 1000) == side] for side in (True, False))
+    assert sum(good) >= 396 and len(junk) >= 38 and sum(junk) <= 1
+
+
 def test_pipeline_keeps_one_of_each_group(spark, docs, tmp_path):
     columns = SCHEMA.replace(" long", "").replace(" string", "").split(", ")
     docs.select(columns).write.parquet(str(tmp_path / "documents.parquet"))
