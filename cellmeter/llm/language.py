@@ -123,6 +123,16 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def _sample(docs: DataFrame, documents_per_language: int) -> tuple[dict[str, int], DataFrame]:
+    """The number of documents with text in each language, and about so many of each."""
+    docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not sizes:
+        return sizes, docs
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents_per_language / n))])
+    return sizes, docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
 def learn(docs: DataFrame, vocabulary: bytes, documents_per_language: int = 5000, rounds: int = 2) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs` (doc_id, text, lang).
 
@@ -131,16 +141,13 @@ def learn(docs: DataFrame, vocabulary: bytes, documents_per_language: int = 5000
     learning takes the same time however many there are. Without any usable
     row the model knows no language.
     """
-    docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    sizes, chosen = _sample(docs, documents_per_language)
     languages = tuple(sorted(sizes))
     pieces, _ = text_pieces(vocabulary)
     zipf = 1 / (np.arange(len(pieces)) + 10.0)
     model = np.repeat((zipf / zipf.sum())[:, None], len(languages), axis=1)
     if languages:
-        share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents_per_language / sizes[k]))])
-        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-        words = stored(_word_counts(docs.where(chosen)), "language-words")
+        words = stored(_word_counts(chosen), "language-words")
     for _ in range(rounds if languages else 0):
         counts = np.full(model.shape, SMOOTHING)
         for lang, piece, n in _expected(words, vocabulary, languages, model).toPandas().itertuples(index=False):
@@ -171,7 +178,7 @@ class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model, self.row, self.score = model, {}, np.zeros((0, len(model.languages)))
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float | None]]:
         model = self.model
         split = [words_of(t) if model.languages else [] for t in texts]
         if len(self.row) > REMEMBERED:
@@ -182,29 +189,47 @@ class _Scorer:
         out, row = [], self.row
         for words in split:
             if not words:
-                out.append((UNDETERMINED, 0.0))
+                out.append((UNDETERMINED, 0.0, None))
                 continue
             at = np.fromiter(map(row.__getitem__, words), np.int64, len(words))
-            total = self.score[at].sum(axis=0) + np.log(model.shares)
+            chance = self.score[at].sum(axis=0)
+            total = chance + np.log(model.shares)
             best = int(total.argmax())
-            out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+            out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum()), float(chance[best] / sum(map(len, words)))))
         return out
 
 
-def predict(text: Column, model: LanguageModel) -> Column:
+def predict(text: Column, model: LanguageModel, with_fit: bool = False) -> Column:
     """struct<lang: string, score: double>: the likeliest language and its probability among those learned.
 
     ``und`` with score 0 if the text is null or has no letter, or if nothing was learned.
+    `with_fit` adds fit: double, the text's log probability per letter in that
+    language, which tells whether it is written in it at all.
     """
     key = model.pieces.tobytes()[:4096] + repr(model.languages).encode()
 
-    @F.arrow_udf("lang string, score double")
+    names = ["lang", "score", "fit"][: 2 + with_fit]
+
+    @F.arrow_udf("lang string, score double" + ", fit double" * with_fit)
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = kept(("language", key), lambda: _Scorer(model))
         for batch in batches:
             for texts in parts(batch, batch):
-                lang, score = zip(*scorer.predict(texts.to_pylist())) if len(texts) else ((), ())
-                yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+                lang, score, fit = zip(*scorer.predict(texts.to_pylist())) if len(texts) else ((), (), ())
+                columns = [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(fit, pa.float64())]
+                yield pa.StructArray.from_arrays(columns[: len(names)], names)
 
     # A filter on the result would otherwise run the function a second time.
     return best.asNondeterministic()(text)
+
+
+def least_fit(docs: DataFrame, model: LanguageModel, documents_per_language: int = 5000) -> dict[str, float]:
+    """For each language, the `fit` below which a text is not written in it.
+
+    That is twice as far below the median of labelled documents (doc_id, text,
+    lang) as all but a thousandth of them lie, so a few wrong labels do no harm.
+    """
+    _, chosen = _sample(docs, documents_per_language)
+    found = chosen.select("lang", predict(F.col("text"), model, with_fit=True).alias("p")).where("p.lang = lang")
+    ends = found.groupBy("lang").agg(F.percentile_approx("p.fit", [0.001, 0.5]).alias("ends")).collect()
+    return {r["lang"]: 2 * r["ends"][0] - r["ends"][1] for r in ends}

@@ -187,6 +187,15 @@ def test_labels_alone_tell_which_texts_are_junk(spark):
     assert sum(good) >= 396 and len(junk) >= 38 and sum(junk) <= 1
 
 
+def test_texts_in_unknown_languages_go(spark, docs):
+    rng = random.Random(13)
+    other = "talo ja vesi joki silta kanssa varten oli päällä alla hänen he luona olla tämä yksi".split()
+    rows = [(5000 + i, prose(rng, other, 60), None, "s", 0) for i in range(5)]
+    known = docs.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id < 60")
+    kept = corpus_pipeline.keep_known_languages(spark, known.unionByName(spark.createDataFrame(rows, SCHEMA)), "")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(60))
+
+
 def test_pipeline_keeps_one_of_each_group(spark, docs, tmp_path):
     columns = SCHEMA.replace(" long", "").replace(" string", "").split(", ")
     docs.select(columns).write.parquet(str(tmp_path / "documents.parquet"))
