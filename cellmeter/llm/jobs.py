@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.llm import fingerprints, html_text, language, line_dedup, packing, personal_data, piece_codec, quality, secret_scan, simhash
+from cellmeter.llm import fingerprints, html_text, language, line_dedup, mixing, packing, personal_data, piece_codec, quality, secret_scan, simhash, whitening
 from cellmeter.llm.pieces import read_file
 from cellmeter.sources.tables import read_table
 
@@ -89,3 +89,15 @@ def detect_language(spark: SparkSession, root: str) -> DataFrame:
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, as counts and spans."""
     return secret_scan.secrets(_documents(spark, root))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources."""
+    return mixing.mix(_documents(spark, root)).drop("source", "finish")
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The whitened components of every embedding, one row each, with the variance that the component explains."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    each = found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error")
