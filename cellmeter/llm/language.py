@@ -6,12 +6,13 @@ algorithm; a text's is the product over its words. The probabilities are
 learned by expectation-maximisation: every way to cut a word counts by its
 share of the word's probability.
 
-Texts are read in lower case, and only runs of letters count. Runs over 32
-letters (scripts without spaces) are scored in slices of that length.
+Texts are read in lower case, and only runs of letters count. To learn from,
+runs over 32 letters (scripts without spaces) are cut to slices of that length.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -25,10 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import SPACE, PieceTable, by_length, parts, text_pieces
+from cellmeter.llm.sampling import in_sample
 from cellmeter.llm.storage import stored
-from cellmeter.llm.worker_memory import kept
+from cellmeter.llm.worker_memory import kept, release
 
-LETTERS = re.compile(r"[^\W\d_]{1,32}")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of a word that are looked at together; longer words are scored in steps of as many.
+LONG = 32
 UNDETERMINED = "und"
 #: Probability of a letter that is no piece, and what every piece gets beside its counts.
 UNKNOWN, SMOOTHING = 1e-7, 0.01
@@ -53,33 +57,53 @@ def _table(vocabulary: bytes) -> PieceTable:
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall(text.lower()) if text else []
+    """Runs of letters. Fractions and raised digits belong to words for a regular expression, but are no letters."""
+    found = LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for w in found for part in "".join([c if c.isalpha() else " " for c in w]).split()]
 
 
-def _gains(table: PieceTable, codes: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids and probabilities of every span, longest first; shape (words, end, length[, language])."""
-    ids = table.ending_at(codes, 0, codes.shape[1])[:, :, ::-1]
+def _gains(table: PieceTable, codes: np.ndarray, pieces: np.ndarray, first: int = 0, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids and probabilities of every span that ends in first..last-1, longest first; shape (words, end, length[, language])."""
+    ids = table.ending_at(codes, first, codes.shape[1] if last is None else last)[:, :, ::-1]
     gain = np.concatenate([pieces, np.zeros_like(pieces[:1])])[ids]
     gain[:, :, -1][ids[:, :, -1] < 0] = UNKNOWN
     return ids, gain
 
 
-def _forward(gain: np.ndarray) -> np.ndarray:
-    """Sum over all ways to cut the first j letters, at index width - 1 + j of the second axis."""
+def _forward(gain: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """Sum over all ways to cut the first j letters, at index width - 1 + j of the second axis.
+
+    `before` has the sums up to the letters before these, the last at index width - 1.
+    """
     n, size, width = gain.shape[:3]
     total = np.zeros((n, width + size, *gain.shape[3:]))
     total[:, width - 1] = 1.0
+    if before is not None:
+        total[:, :width] = before
     for j in range(size):
         total[:, width + j] = (total[:, j : j + width] * gain[:, j]).sum(axis=1)
     return total
 
 
+def _long_scores(table: PieceTable, codes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Log probability of words of any length, in steps; the sums are scaled after each, or they would vanish."""
+    before, log = None, np.zeros((len(codes), pieces.shape[1]))
+    for first in range(0, codes.shape[1], LONG):
+        total = _forward(_gains(table, codes, pieces, first, min(first + LONG, codes.shape[1]))[1], before)
+        log += np.log(total[:, -1])
+        before = total[:, -table.longest :] / total[:, -1:]
+    return log
+
+
 def word_scores(vocabulary: bytes, pieces: np.ndarray, words: list[str]) -> np.ndarray:
     """Log probability of each word in each language."""
     out = np.zeros((len(words), pieces.shape[1]))
     table = _table(vocabulary)
     for which, codes in by_length([SPACE + w for w in words], table.longest * pieces.shape[1]):
-        out[which] = np.log(_forward(_gains(table, codes, pieces)[1])[:, -1])
+        whole = codes.shape[1] <= LONG + 1  # with the space before the word
+        out[which] = np.log(_forward(_gains(table, codes, pieces)[1])[:, -1]) if whole else _long_scores(table, codes, pieces)
     return out
 
 
@@ -104,11 +128,12 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     """(lang, word, n) over the documents of `docs` (text, lang)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for part in parts(batch, batch["text"]):
                 for text, lang in zip(part["text"].to_pylist(), part["lang"].to_pylist()):
-                    seen[lang].update(words_of(text))
+                    seen[lang].update([w[a : a + LONG] for w in words_of(text) for a in range(0, len(w), LONG)])
                 if sum(map(len, seen.values())) > REMEMBERED:
                     yield from rows(seen)
                     seen.clear()
@@ -130,7 +155,7 @@ def _sample(docs: DataFrame, documents_per_language: int) -> tuple[dict[str, int
     if not sizes:
         return sizes, docs
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents_per_language / n))])
-    return sizes, docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    return sizes, docs.where(in_sample("doc_id", share[F.col("lang")]))
 
 
 def learn(docs: DataFrame, vocabulary: bytes, documents_per_language: int = 5000, rounds: int = 2) -> LanguageModel:
@@ -161,6 +186,7 @@ def _expected(words: DataFrame, vocabulary: bytes, languages: tuple[str, ...], m
     """(lang, piece, n): one row for each language and piece at most."""
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         total = np.zeros(model.shape)
         for batch in batches:
             for lang, own in batch.groupby("lang"):
@@ -206,8 +232,7 @@ def predict(text: Column, model: LanguageModel, with_fit: bool = False) -> Colum
     `with_fit` adds fit: double, the text's log probability per letter in that
     language, which tells whether it is written in it at all.
     """
-    key = model.pieces.tobytes()[:4096] + repr(model.languages).encode()
-
+    key = hashlib.sha256(model.pieces.tobytes() + model.vocabulary + repr((model.languages, model.shares.tolist())).encode()).digest()
     names = ["lang", "score", "fit"][: 2 + with_fit]
 
     @F.arrow_udf("lang string, score double" + ", fit double" * with_fit)
@@ -226,10 +251,12 @@ def predict(text: Column, model: LanguageModel, with_fit: bool = False) -> Colum
 def least_fit(docs: DataFrame, model: LanguageModel, documents_per_language: int = 5000) -> dict[str, float]:
     """For each language, the `fit` below which a text is not written in it.
 
-    That is twice as far below the median of labelled documents (doc_id, text,
-    lang) as all but a thousandth of them lie, so a few wrong labels do no harm.
+    That is three times as far below the median of labelled documents (doc_id,
+    text, lang) as all but a thousandth of them lie. So a few wrong labels do no
+    harm, and there is room for documents that weren't learned from, whose words
+    fit less well.
     """
     _, chosen = _sample(docs, documents_per_language)
     found = chosen.select("lang", predict(F.col("text"), model, with_fit=True).alias("p")).where("p.lang = lang")
     ends = found.groupBy("lang").agg(F.percentile_approx("p.fit", [0.001, 0.5]).alias("ends")).collect()
-    return {r["lang"]: 2 * r["ends"][0] - r["ends"][1] for r in ends}
+    return {r["lang"]: 3 * r["ends"][0] - 2 * r["ends"][1] for r in ends}

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.spans import Span, in_order, overlaps, pattern_counts, report, span_table
+from cellmeter.llm.spans import Covered, Span, in_order, pattern_counts, report, span_table
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -106,10 +106,10 @@ def votes(kind: str, text: str, start: int, end: int) -> str:
 def find_spans(text: str) -> list[Span]:
     """Certain spans, and candidates apart from them with ``kind:votes`` as their pattern."""
     certain = certain_spans(text)
-    found = list(certain)
+    found, known = list(certain), Covered(certain)
     for kind, form in CANDIDATES.items():
         for m in form.finditer(text):
-            if not overlaps(*m.span(), certain):
+            if not known.overlaps(*m.span()):
                 found.append((*m.span(), kind, f"{kind}:{votes(kind, text, *m.span())}"))
     return in_order(found, KINDS)
 

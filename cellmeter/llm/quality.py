@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.llm.sampling import in_sample
 from cellmeter.llm.storage import stored
 
 SPACES, SYMBOLS, CAPITALS = b" \t\n\v\f\r", b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -205,10 +206,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     table = stored(table.withColumn("base_failed", failed), "rule-statistics")
     usable = table.where("not base_failed")
     share = min(1.0, TREES * SAMPLE / max(usable.count(), 1))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("doc_id").select("features").toPandas()
+    chosen = usable.where(in_sample("doc_id", share)).orderBy("doc_id").select("features").toPandas()
     counts = F.col("n_words"), F.col("word_chars"), F.col("n_symbols"), F.col("n_dup_lines"), F.col("n_repeat_words")
     if chosen.empty:
-        return table.select("doc_id", *counts, "base_failed", (~F.col("base_failed")).alias("kept"))
+        return table.select("doc_id", *counts, "base_failed", (~F.col("base_failed")).alias("kept"), F.lit(None).cast("double").alias("score"))
     known = usable.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
     example = (F.col("quality") > 0) & (F.pmod(F.xxhash64("doc_id", F.lit("ordinary")), F.lit(2)) == 0)
     usual = ordinary(usable, known.where(example))

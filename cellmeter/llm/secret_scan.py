@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.spans import Span, in_order, overlaps, pattern_counts, report, span_table
+from cellmeter.llm.spans import Covered, Span, in_order, pattern_counts, report, span_table
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -125,10 +125,10 @@ def certain_spans(text: str) -> list[Span]:
 def find_spans(text: str, pairs: dict[str, np.ndarray]) -> list[Span]:
     """Certain spans, and other long strings with ``alphabet-length band:probability`` as their pattern."""
     certain = certain_spans(text)
-    found = list(certain)
+    found, known = list(certain), Covered(certain)
     for m in LONG.finditer(text):
         alphabet = encoding(m[0])
-        if alphabet and not overlaps(*m.span(), certain):
+        if alphabet and not known.overlaps(*m.span()):
             band = sum(len(m[0]) > b for b in BANDS)
             p = reads_as_words(m[0], pairs, alphabet) if looks_random(m[0], alphabet) >= CHANCE else 0.0
             found.append((*m.span(), "random", f"{alphabet}-{band}:{min(LAST, int(-STEPS * p))}"))

@@ -9,7 +9,9 @@ patterns to accept.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,8 +23,17 @@ SPANS = "array<struct<start: int, end: int, kind: string, pattern: string>>"
 Span = tuple[int, int, str, str | None]
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < s[1] and s[0] < end for s in spans)
+class Covered:
+    """Tells what overlaps any of some spans, by binary search."""
+
+    def __init__(self, spans: list[Span]):
+        ordered = sorted((s[0], s[1]) for s in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
 
 
 def in_order(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 
 _KEPT: dict[Hashable, object] = {}
 
 
+def release() -> None:
+    """Drop what is kept, and give the memory back to the system.
+
+    Freed memory otherwise stays with the worker's allocators, and counts
+    against its executor while other workers need it.
+    """
+    if not _KEPT:
+        return
+    _KEPT.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def kept(key: Hashable, make: Callable[[], T]) -> T:
     """What `make` gives, kept until another key is asked for.
 
@@ -17,6 +37,6 @@ def kept(key: Hashable, make: Callable[[], T]) -> T:
     of words, those of all earlier jobs would add up.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        release()
         _KEPT[key] = make()
     return _KEPT[key]
