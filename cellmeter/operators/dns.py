@@ -69,6 +69,15 @@ def is_lookup(content: Column) -> Column:
     return content.contains(FOOTER)
 
 
+def banner(content: Column) -> Column:
+    """The line that names the tool's version, the resolver and the options."""
+    return F.regexp_extract(content, r"(?m)^; <<>> DiG (\S+) <<>>([^\n]*)", 0)
+
+
+def resolver_ip(content: Column) -> Column:
+    return regex_group(banner(content), r"@(\S+)")
+
+
 def dns_lookups(files: DataFrame) -> DataFrame:
     """One typed row per DNS lookup file that has a footer.
 
@@ -77,8 +86,7 @@ def dns_lookups(files: DataFrame) -> DataFrame:
     ``records`` array for :func:`dns_records` and :func:`answer_addresses`.
     """
     c = F.col("content")
-    banner = F.regexp_extract(c, r"(?m)^; <<>> DiG (\S+) <<>>([^\n]*)", 0)
-    version = regex_group(banner, r"DiG (\S+) <<>>")
+    version = regex_group(banner(c), r"DiG (\S+) <<>>")
     edns_line = regex_group(c, r"(?m)^; EDNS:([^\n]*)", 1)
     flags = F.regexp_extract(edns_line, r"flags:([^;]*);", 1)
     has_edns = edns_line.isNotNull()
@@ -91,8 +99,8 @@ def dns_lookups(files: DataFrame) -> DataFrame:
     return (
         files.where(F.col("ok") & (F.col("kind") == "dig") & is_lookup(c))
         .withColumn("dig_version", F.substring_index(version, "-", 1))
-        .withColumn("resolver_ip", regex_group(banner, r"@(\S+)"))
-        .withColumn("client_subnet", regex_group(banner, r"\+subnet=([^/\s]+)"))
+        .withColumn("resolver_ip", resolver_ip(c))
+        .withColumn("client_subnet", regex_group(banner(c), r"\+subnet=([^/\s]+)"))
         .withColumn("edns", F.when(has_edns, regex_group(edns_line, r"version: (\d+)").try_cast("int")).otherwise(-1))
         .withColumn("accepted_size", F.when(has_edns, regex_group(edns_line, r"udp: (\d+)").try_cast("int")).otherwise(-1))
         .withColumn("protocol", F.when(has_edns, F.lit("udp")))

@@ -22,11 +22,13 @@ class Campaign:
     """The input tables under `root` and the measurement tables derived from them."""
 
     def __init__(self, spark: SparkSession, root: str, samples: DataFrame | None = None, new_only: bool = False,
-                 artifacts: DataFrame | None = None, loaded_files: DataFrame | None = None):
+                 artifacts: DataFrame | None = None, loaded_files: DataFrame | None = None,
+                 files: DataFrame | None = None):
         """With `new_only`, files recorded in ``loaded_files`` are left out, as a load does.
 
         `samples`, `artifacts` and `loaded_files` replace the stored inputs of
-        the same name, for example with one micro-batch of a stream.
+        the same name, for example with one micro-batch of a stream; `files`
+        replaces the catalogue made from the artifacts.
         """
         self.spark = spark
         self.root = root
@@ -34,6 +36,7 @@ class Campaign:
         self.new_only = new_only
         self._artifacts = artifacts
         self._loaded_files = loaded_files
+        self._files = files
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -50,7 +53,7 @@ class Campaign:
     @cached_property
     def all_files(self) -> DataFrame:
         """One keyed row per distinct measurement-file name with its first usable copy."""
-        return cat.catalog_artifacts(self.artifacts)
+        return self._files if self._files is not None else cat.catalog_artifacts(self.artifacts)
 
     @cached_property
     def files(self) -> DataFrame:

@@ -10,25 +10,18 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import tarfile
 import zlib
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MEASUREMENT_SUFFIX = r"\.(txt|curl)$"
 
-MEMBER_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
+MEMBER_SCHEMA = "path string, arrived timestamp, place int, member string, content string, error string"
 
 
 def file_name(filename_col: str = "filename"):
@@ -73,52 +66,47 @@ def read_artifact_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def archive_members(spark: SparkSession, root: str, suffixes=(".txt", ".curl", ".csv")) -> DataFrame:
-    """Unpack every ``.tar.gz`` below `root` on the executors.
+def archive_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every ``.tar.gz`` file below `root` (or the files listed there), with its bytes."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.tar.gz")
+    return found.load(root)
 
-    One row per member with one of `suffixes`; a corrupt archive gives one
-    row with NULL member and the error text instead, so the rest still load.
-    An archive is read to its end first, which verifies its checksum: a damaged
-    one gives no member at all. An archive must fit in a task's memory.
+
+def path_below(root: str, path: Column) -> Column:
+    """`path` without the folder `root`, whichever way the two name the file system."""
+    return F.regexp_replace(path, "^.*?" + re.escape(re.sub(r"^\w+:/*", "/", root).rstrip("/")) + "/", "")
+
+
+def unpack(archives: DataFrame, suffixes: tuple[str, ...] = (".txt", ".curl", ".csv")) -> DataFrame:
+    """Unpack archives (path, modificationTime, content) on the executors.
+
+    One row for each archive, with a NULL member and the error if it is
+    damaged, and one row per distinct member with one of `suffixes`, with its
+    place among the members by name and text. An archive is read to its end
+    first, which verifies its checksum: a damaged one gives no member at all.
+    An archive must fit in a task's memory.
     """
-    base = root.rstrip("/") + "/"
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.tar.gz")
-        .load(root)
-        .select(F.col("path"), F.col("content"))
-    )
-    raw = raw.withColumn(
-        "path", F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _re_escape(base), "")
-    )
-    wanted = tuple(suffixes)
 
     # Defined here so it is shipped to the executors by value, with no
     # import of this package needed there.
     def members(pdf_iter: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in pdf_iter:
-            for path, data in zip(pdf["path"], pdf["content"]):
-                out = []
+            for path, arrived, data in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+                found, error = set(), None
                 try:
                     with tarfile.open(fileobj=io.BytesIO(gzip.decompress(data)), mode="r:") as tar:
                         for m in tar:
-                            if not m.isfile() or not m.name.endswith(wanted):
-                                continue
-                            f = tar.extractfile(m)
-                            text = f.read().decode("utf-8", errors="replace") if f else ""
-                            out.append((path, m.name, text, None))
+                            if m.isfile() and m.name.endswith(suffixes):
+                                found.add((m.name, tar.extractfile(m).read().decode("utf-8", errors="replace")))
                 except (tarfile.TarError, zlib.error, OSError, EOFError, ValueError) as e:
-                    out = [(path, None, None, f"{type(e).__name__}: {e}")]
-                yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
-
-    return raw.mapInPandas(members, MEMBER_SCHEMA)
-
-
-def _re_escape(s: str) -> str:
-    import re
+                    found, error = set(), f"{type(e).__name__}: {e}"
+                rows = [(0, None, None, error), *((i, *m, None) for i, m in enumerate(sorted(found), 1))]
+                out = pd.DataFrame(rows, columns=["place", "member", "content", "error"])
+                out.insert(0, "path", path)
+                out.insert(1, "arrived", arrived)
+                yield out
 
-    return re.escape(s)
+    return archives.select("path", "modificationTime", "content").mapInPandas(members, MEMBER_SCHEMA)
 
 
 def read_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +115,7 @@ def read_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     Returns ``(members, corrupt)``: members has ``path, member, content``;
     corrupt has ``path, reason``.  Folders are searched recursively.
     """
-    rows = archive_members(spark, root)
-    members = rows.where(F.col("error").isNull()).select("path", "member", "content")
+    rows = unpack(archive_files(spark, root)).withColumn("path", path_below(root, F.col("path")))
+    members = rows.where(F.col("member").isNotNull()).select("path", "member", "content")
     corrupt = rows.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     return members, corrupt
