@@ -21,8 +21,8 @@ from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
 from cellmeter.llm.worker_memory import kept
 
-#: Words that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, REMEMBERED_BYTES = 1_000_000, 64
+#: New words after which a worker forgets those not met since as many before, and the longest that it remembers.
+REMEMBERED, REMEMBERED_BYTES = 350_000, 64
 #: The tokenizer reads A-Z as a-z and a line break as a space.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
 #: Pieces packed together. Each such group leaves at most one sequence half empty.
@@ -38,15 +38,19 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
         split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in texts]
-        known = self.known
-        new = {w for w in set().union(*split) if w not in known}
+        known, older = self.known, self.older
+        new = set().union(*split) - known.keys()
+        met = new & older.keys()
+        known.update([(w, older[w]) for w in met])
+        new -= met
         # A stop or comma at the end of a word is a token of its own.
         ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
         whole = [w for w in (new - ended).union([b".", b","], [w[:-1] for w in ended]) if w not in known]

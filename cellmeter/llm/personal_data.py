@@ -13,12 +13,14 @@ on votes, kind and form, which decides.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.llm.pieces import parts
 from cellmeter.llm.spans import Covered, Span, in_order, pattern_counts, report, span_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -166,16 +168,17 @@ def redacted(text: Column, accepted: list[str]) -> Column:
     """`text` with each span of personal data replaced by its kind in square brackets; null stays null."""
     wanted = {None, *accepted}
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            parts, at = [], 0
-            for start, end, kind, pattern in find_spans(t) if t else []:
-                if pattern in wanted and end > at:
-                    parts += [t[at:start], f"[{kind}]"] if start >= at else []
-                    at = end
-            out.append("".join([*parts, t[at:]]) if parts else t)
-        return pd.Series(out, dtype=object)
+    def without(t: str | None) -> str | None:
+        kept, at = [], 0
+        for start, end, kind, pattern in find_spans(t) if t else []:
+            if pattern in wanted and end > at:
+                kept += [t[at:start], f"[{kind}]"] if start >= at else []
+                at = end
+        return "".join([*kept, t[at:]]) if kept else t
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([pa.array(map(without, some.to_pylist()), pa.string()) for some in parts(batch, batch)])
 
     return clean(text)

@@ -10,16 +10,18 @@ patterns to accept.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
 
 SPANS = "array<struct<start: int, end: int, kind: string, pattern: string>>"
+SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("pattern", pa.string())]))
 Span = tuple[int, int, str, str | None]
 
 
@@ -45,9 +47,11 @@ def in_order(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:
 def span_table(docs: DataFrame, find: Callable[[str], list[Span]], name: str) -> DataFrame:
     """(doc_id, spans): what `find` finds in each text; nothing in null texts."""
 
-    @F.pandas_udf(SPANS)
-    def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([find(t) if t else [] for t in texts], dtype=object)
+    @F.arrow_udf(SPANS)
+    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [pa.array([find(t) if t else [] for t in some.to_pylist()], SPAN_LIST) for some in parts(batch, batch)]
+            yield pa.concat_arrays(found)
 
     return stored(docs.select("doc_id", spans("text").alias("spans")), name)
 
