@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.pieces import SPACE, PieceTable, by_length, parts, text_pieces
 from cellmeter.llm.sampling import in_sample
 from cellmeter.llm.storage import stored
-from cellmeter.llm.worker_memory import kept, release
+from cellmeter.llm.worker_memory import kept, release, trim
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Letters of a word that are looked at together; longer words are scored in steps of as many.
@@ -138,6 +138,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
                     yield from rows(seen)
                     seen.clear()
         yield from rows(seen)
+        seen.clear()
+        trim()
 
     def rows(seen: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, words in seen.items():
@@ -243,6 +245,7 @@ def predict(text: Column, model: LanguageModel, with_fit: bool = False) -> Colum
                 lang, score, fit = zip(*scorer.predict(texts.to_pylist())) if len(texts) else ((), (), ())
                 columns = [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(fit, pa.float64())]
                 yield pa.StructArray.from_arrays(columns[: len(names)], names)
+        trim()
 
     # A filter on the result would otherwise run the function a second time.
     return best.asNondeterministic()(text)

@@ -12,11 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
+from cellmeter.llm.worker_memory import release, trim
 
 WINDOW = "doc_id long, version long, high long, low long, first int, own_first int, last int, again boolean"
 
@@ -40,21 +43,25 @@ def line_windows(text: str | None, lines: int = 3) -> tuple[bytes, list[tuple[in
 
 
 def _windows(docs: DataFrame, lines: int) -> DataFrame:
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
-            hashes, places, sizes = [], [], []
-            for text in batch["text"]:
-                digests, own = line_windows(text, lines)
-                hashes.append(digests)
-                places += own
-                sizes.append(len(own))
-            out = pd.DataFrame(places, columns=["first", "own_first", "last", "again"])
-            out[["high", "low"]] = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2)
-            for name in ("doc_id", "version"):
-                out[name] = batch[name].repeat(sizes).to_numpy()
-            yield out[["doc_id", "version", "high", "low", "first", "own_first", "last", "again"]]
-
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInPandas(cut, WINDOW)
+            for some in parts(batch, batch["text"]):
+                hashes, places, sizes = [], [], []
+                for text in some["text"].to_pylist():
+                    digests, own = line_windows(text, lines)
+                    hashes.append(digests)
+                    places += own
+                    sizes.append(len(own))
+                row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+                columns = [some["doc_id"].take(row), some["version"].take(row), pa.array(high), pa.array(low)]
+                first, own_first, last, again = zip(*places) if places else ((),) * 4
+                columns += [pa.array(c, pa.int32()) for c in (first, own_first, last)] + [pa.array(again, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in WINDOW.split(", ")])
+        trim()
+
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(cut, WINDOW)
 
 
 def _without(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:

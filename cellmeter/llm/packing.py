@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
-from cellmeter.llm.worker_memory import kept
+from cellmeter.llm.worker_memory import kept, trim
 
 #: New words after which a worker forgets those not met since as many before, and the longest that it remembers.
 REMEMBERED, REMEMBERED_BYTES = 350_000, 64
@@ -88,6 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, size: int) -> D
                 columns = list(zip(*rows)) or [()] * 5
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), ["doc_id", "piece", "start", "length", "ids_crc32"])
+        trim()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import parts
 from cellmeter.llm.spans import Covered, Span, in_order, pattern_counts, report, span_table
+from cellmeter.llm.worker_memory import release, trim
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -178,7 +179,9 @@ def redacted(text: Column, accepted: list[str]) -> Column:
 
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         for batch in batches:
             yield pa.concat_arrays([pa.array(map(without, some.to_pylist()), pa.string()) for some in parts(batch, batch)])
+        trim()
 
     return clean(text)

@@ -13,16 +13,19 @@ join key. The chain of budgets then discards most candidates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import components
+from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
+from cellmeter.llm.worker_memory import release, trim
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SEED, SEGMENTS, BLOCK = 42, 8, 1 << 14
@@ -48,9 +51,13 @@ def simhash(text: str | None, words: int = 3) -> int:
 def fingerprint(text: Column, words: int = 3) -> Column:
     """long: the fingerprint of `text`, its highest bit as the sign."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).astype(np.int64))
+    @F.arrow_udf("long")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
+        for batch in batches:
+            found = [simhash(t, words) for some in parts(batch, batch) for t in some.to_pylist()]
+            yield pa.array(np.array(found, np.uint64).astype(np.int64))
+        trim()
 
     return of(text)
 

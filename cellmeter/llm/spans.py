@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import parts
 from cellmeter.llm.storage import stored
+from cellmeter.llm.worker_memory import release, trim
 
 SPANS = "array<struct<start: int, end: int, kind: string, pattern: string>>"
 SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("pattern", pa.string())]))
@@ -49,9 +50,11 @@ def span_table(docs: DataFrame, find: Callable[[str], list[Span]], name: str) ->
 
     @F.arrow_udf(SPANS)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         for batch in batches:
             found = [pa.array([find(t) if t else [] for t in some.to_pylist()], SPAN_LIST) for some in parts(batch, batch)]
             yield pa.concat_arrays(found)
+        trim()
 
     return stored(docs.select("doc_id", spans("text").alias("spans")), name)
 

@@ -14,20 +14,24 @@ T = TypeVar("T")
 _KEPT: dict[Hashable, object] = {}
 
 
-def release() -> None:
-    """Drop what is kept, and give the memory back to the system.
+def trim() -> None:
+    """Give freed memory back to the system; do so at the end of a task.
 
-    Freed memory otherwise stays with the worker's allocators, and counts
-    against its executor while other workers need it.
+    It would otherwise stay with the worker's allocators, and count against its
+    executor while other workers need it.
     """
-    if not _KEPT:
-        return
-    _KEPT.clear()
-    gc.collect()
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
-    if trim is not None:
-        trim(0)
+    give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if give_back is not None:
+        give_back(0)
+
+
+def release() -> None:
+    """Drop what is kept; functions that keep nothing begin with this."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        trim()
 
 
 def kept(key: Hashable, make: Callable[[], T]) -> T:
