@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import digits_only
-from cellmeter.sources.artifacts import file_name
+from cellmeter.sources.artifacts import MEASUREMENT_SUFFIX, file_name
 
 KINDS = ("dig", "traceroute", "fping", "tcp", "tls")
 FIELD_COUNT = {"dig": 9, "traceroute": 8, "fping": 6, "tcp": 6, "tls": 6}
@@ -100,7 +100,8 @@ def result_files(artifacts: DataFrame) -> DataFrame:
 
     Copies are ordered by (empty content last, uploaded_at, source); the
     aggregation combines map-side, so many copies of one name stay cheap.
-    Adds ``copies``, ``first_uploaded_at`` and ``all_empty``.
+    Adds ``copies``, ``all_empty``, and ``first_uploaded_at`` and
+    ``first_source`` of the copy that arrived first, whatever it holds.
     """
     a = artifacts.select(file_name().alias("name"), "source", "content", "uploaded_at")
     w = F.min_by(
@@ -109,10 +110,11 @@ def result_files(artifacts: DataFrame) -> DataFrame:
     )
     return a.groupBy("name").agg(
         w.alias("w"),
-        F.min("uploaded_at").alias("first_uploaded_at"),
+        F.min(F.struct("uploaded_at", "source")).alias("f"),
         F.count(F.lit(1)).alias("copies"),
         F.min(F.length("content") == 0).alias("all_empty"),
-    ).select("name", "w.source", "w.content", "w.uploaded_at", "first_uploaded_at", "copies", "all_empty")
+    ).select("name", "w.source", "w.content", "w.uploaded_at", F.col("f.uploaded_at").alias("first_uploaded_at"),
+             F.col("f.source").alias("first_source"), "copies", "all_empty")
 
 
 def catalog_artifacts(artifacts: DataFrame) -> DataFrame:
@@ -121,6 +123,35 @@ def catalog_artifacts(artifacts: DataFrame) -> DataFrame:
     return with_keys(files)
 
 
+def file_names(artifacts: DataFrame) -> DataFrame:
+    """Each distinct measurement file's name with its keys and first arrival; no text is read."""
+    a = artifacts.where(F.col("filename").rlike(MEASUREMENT_SUFFIX)).groupBy(file_name().alias("name"))
+    return with_keys(a.agg(F.min("uploaded_at").alias("first_uploaded_at")))
+
+
+def file_copies(artifacts: DataFrame) -> DataFrame:
+    """Every copy of a measurement file with the keys from its name, and its `order` among the copies: empty ones last."""
+    order = F.struct((F.length("content") == 0).alias("empty"), "uploaded_at", "source").alias("order")
+    return with_keys(artifacts.where(F.col("filename").rlike(MEASUREMENT_SUFFIX)).select(file_name().alias("name"), "source", "uploaded_at", "content", order))
+
+
+def usable(files: DataFrame, accepted: Column, keep_rejected: bool) -> DataFrame:
+    """The `accepted` files, or all with the verdict as column `accepted`."""
+    return files.withColumn("accepted", F.coalesce(accepted, F.lit(False))) if keep_rejected else files.where(accepted)
+
+
+def first_copies(parsed: DataFrame) -> DataFrame:
+    """The first copy of each name among `parsed` copies, if it was accepted.
+
+    `parsed` comes from `file_copies` through a parser. So text is parsed where
+    it is read, and only the typed rows are shuffled.
+    """
+    own = [c for c in parsed.columns if c not in ("name", "order", "accepted")]
+    first = F.min_by(F.when(F.col("accepted"), F.struct(*own)), F.col("order")).alias("w")
+    met = parsed.groupBy("name").agg(first, F.min(F.struct("uploaded_at", "source")).alias("f")).where("w is not null")
+    return met.select("name", "w.*", F.col("f.uploaded_at").alias("first_uploaded_at"), F.col("f.source").alias("first_source"))
+
+
 def experiments(catalog: DataFrame) -> DataFrame:
     """One row per experiment key with its file count and sorted distinct kinds.
 

@@ -100,6 +100,31 @@ def enrich(runs: DataFrame, samples: DataFrame, limit_s: int = LIMIT_S, bucket_s
     return context_block(context_check(bracket_runs(runs, samples, bucket_s=bucket_s), limit_s))
 
 
+def enrich_bounded(runs: DataFrame, samples: DataFrame, limit_s: int = LIMIT_S) -> DataFrame:
+    """As `enrich`, without the reason, by one join that looks no further than a run's context may lie.
+
+    Only samples within `limit_s` of a run's start can make it acceptable. Time
+    is cut into buckets twice as long, and each sample is put into the one or
+    two that hold such starts, so each run meets the samples of one bucket.
+    """
+    columns, width = runs.columns, 2 * limit_s
+    near = F.array_distinct(F.array(*[F.floor((F.col("ts") + d) / width) for d in (-limit_s, limit_s)]))
+    found = samples.where("node_id is not null and interface_name is not null and ts is not null").select(
+        F.col("node_id").alias("_node"), F.col("interface_name").alias("_interface"), F.explode(near).alias("_bucket"),
+        F.struct(F.col("ts").cast("double").alias("ts"), *STATE_COLUMNS).alias("_s"),
+    )
+    keyed = runs.withColumns({"_bucket": F.floor(F.col("start_ts") / width), "_run": F.struct(*columns)}).select("_run", "_bucket", "node_id", "interface", "start_ts", "end_ts").alias("r")
+    ts, start, end = F.col("_s.ts"), F.col("start_ts"), F.col("end_ts")
+    same = (F.col("node_id") == F.col("_node")) & (F.col("interface") == F.col("_interface")) & (F.col("r._bucket") == F.col("f._bucket"))
+    met = keyed.join(found.alias("f"), same & (ts >= end - limit_s) & (ts <= start + limit_s), "left")
+    bracketed = met.groupBy("_run").agg(
+        F.max_by("_s", F.when(ts <= start, ts)).alias("before"),
+        F.min_by("_s", F.when((ts >= start) & (ts <= end), ts)).alias("within"),
+        F.min_by("_s", F.when(ts >= end, ts)).alias("after"),
+    ).select("_run.*", "before", "within", "after")
+    return context_block(context_check(bracketed, limit_s)).drop("reason")
+
+
 def pending(measurements: DataFrame) -> DataFrame:
     """Rows whose context flag is NULL or false: the ones still to be labelled."""
     return measurements.where(~F.col("context_ok").eqNullSafe(F.lit(True)))

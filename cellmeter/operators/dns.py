@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import let, regex_group, strip_ws
-from cellmeter.operators.catalog import EXPERIMENT_KEY
+from cellmeter.operators.catalog import EXPERIMENT_KEY, usable
 
 FOOTER = ";; Query time:"
 
@@ -78,7 +78,7 @@ def resolver_ip(content: Column) -> Column:
     return regex_group(banner(content), r"@(\S+)")
 
 
-def dns_lookups(files: DataFrame) -> DataFrame:
+def dns_lookups(files: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One typed row per DNS lookup file that has a footer.
 
     `files` is the keyed catalog (one row per name with content).  Adds the
@@ -97,7 +97,7 @@ def dns_lookups(files: DataFrame) -> DataFrame:
         .otherwise("no")
     )
     return (
-        files.where(F.col("ok") & (F.col("kind") == "dig") & is_lookup(c))
+        usable(files.where(F.col("ok") & (F.col("kind") == "dig")), is_lookup(c), keep_rejected)
         .withColumn("dig_version", F.substring_index(version, "-", 1))
         .withColumn("resolver_ip", resolver_ip(c))
         .withColumn("client_subnet", regex_group(banner(c), r"\+subnet=([^/\s]+)"))
@@ -136,13 +136,18 @@ def _answers(records: Column, rtype: str) -> Column:
     )
 
 
+def ipv4_answers() -> Column:
+    """The ordered IPv4 addresses that a lookup's answer section gives."""
+    return _answers(F.col("records"), "A")
+
+
 def answer_addresses(lookups: DataFrame) -> DataFrame:
     """Per lookup, the ordered A and AAAA values of its answer section."""
     return lookups.select(
         F.col("name").alias("name_file"),
         *[F.col(c) for c in EXPERIMENT_KEY],
         "resolver_name",
-        _answers(F.col("records"), "A").alias("ipv4"),
+        ipv4_answers().alias("ipv4"),
         _answers(F.col("records"), "AAAA").alias("ipv6"),
     )
 

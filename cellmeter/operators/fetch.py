@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import first_line_matching, first_of_list, nullif_empty
-from cellmeter.operators.catalog import name_stem
+from cellmeter.operators.catalog import name_stem, usable
 
 TRAILER = "SomeMetrics:"
 INT_METRICS = ("http_code", "http_connect", "local_port", "num_redirects", "size_download", "ssl_verify_result")
@@ -74,10 +74,10 @@ def metric(trailer_tokens: Column, key: str) -> Column:
     return F.when(v.rlike(PLAIN_NUMBER), v)
 
 
-def fetches(files: DataFrame) -> DataFrame:
+def fetches(files: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One row per fetch log with a trailer, with its fifteen metrics."""
     t = F.split(trailer(F.col("content")), "\t")
-    df = files.where(F.col("ok") & F.col("kind").isin("tcp", "tls") & trailer(F.col("content")).isNotNull())
+    df = usable(files.where(F.col("ok") & F.col("kind").isin("tcp", "tls")), trailer(F.col("content")).isNotNull(), keep_rejected)
     df = df.withColumn("_t", t).withColumn("protocol", F.col("kind"))
     df = df.withColumn("local_ip", metric(F.col("_t"), "local_ip"))
     for k in INT_METRICS:

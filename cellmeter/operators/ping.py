@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import let, regex_group, strip_ws
+from cellmeter.operators.catalog import usable
 
 SUMMARY = r"xmt/rcv/%loss = (\d+)/(\d+)/(\d+(?:\.\d+)?)%"
 MINAVGMAX = r"min/avg/max = (\d+(?:\.\d+)?)/(\d+(?:\.\d+)?)/(\d+(?:\.\d+)?)"
@@ -21,7 +22,7 @@ def _successful(c: Column) -> Column:
     return ~F.coalesce(last.contains("Failed"), F.lit(False)) & c.contains("xmt/rcv/%loss")
 
 
-def pings(files: DataFrame) -> DataFrame:
+def pings(files: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One row per ping run with its printed statistics; failed runs have NULL statistics."""
     c = F.col("content")
     ok = _successful(c)
@@ -30,7 +31,7 @@ def pings(files: DataFrame) -> DataFrame:
         return F.when(ok, regex_group(c, pat, g).try_cast(t))
 
     return (
-        files.where(F.col("ok") & (F.col("kind") == "fping") & (F.length(c) > 0))
+        usable(files.where(F.col("ok") & (F.col("kind") == "fping")), F.length(c) > 0, keep_rejected)
         .withColumn("protocol", F.lit("ICMP"))
         .withColumn("successful", ok)
         .withColumn("sent", stat(SUMMARY, 1, "int"))
@@ -64,10 +65,16 @@ def probe_array(content: Column) -> Column:
     return let(parsed, first_per_probe)
 
 
+def with_probes(ping_runs: DataFrame) -> DataFrame:
+    """Add the ``probes`` array to ping runs; failed ones have none."""
+    return ping_runs.withColumn("probes", F.when(F.col("successful"), probe_array(F.col("content"))))
+
+
 def ping_probes(ping_runs: DataFrame) -> DataFrame:
     """One row per answered probe of each successful run."""
+    runs = ping_runs if "probes" in ping_runs.columns else with_probes(ping_runs)
     return (
-        ping_runs.where("successful")
-        .select("name", F.explode(probe_array(F.col("content"))).alias("p"))
+        runs.where("successful")
+        .select("name", F.explode("probes").alias("p"))
         .select("name", "p.probe_no", "p.ip", "p.probe_size", "p.rtt_ms", "p.running_avg_rtt_ms", "p.running_loss_pct")
     )

@@ -43,6 +43,13 @@ def rejects(files: DataFrame) -> DataFrame:
     return files.select("name", reject_reason(files).alias("reason")).where(F.col("reason").isNotNull())
 
 
+def reasons(copies: DataFrame) -> DataFrame:
+    """The rejects among all `copies` of files (see ``catalog.file_copies``): each name whose first copy can't be loaded."""
+    judged = copies.withColumn("all_empty", F.length("content") == 0)
+    judged = judged.select("name", "order", reject_reason(judged).alias("reason"))
+    return judged.groupBy("name").agg(F.min_by("reason", "order").alias("reason")).where("reason is not null")
+
+
 def loaded_names(loaded_files: DataFrame) -> DataFrame:
     """The names recorded as loaded, as a one-column frame ``name``."""
     return loaded_files.select(F.col("filename").alias("name")).where(F.col("name").isNotNull())

@@ -117,6 +117,12 @@ def sample_candidates(lines: DataFrame) -> DataFrame:
     )
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line (log_file, line_no) with its node, the reason why it is no sample, and its values; each is decoded once."""
+    parsed = with_json_object(lines.select("log_file", "line_no", "line"), F.col("line"))
+    return parsed.select("log_file", "line_no", node_of_log(F.col("log_file")).alias("node_id"), reject_reason(F.col("m")).alias("reason"), *decode_sample(F.col("m")))
+
+
 def telemetry_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become samples, with reason json, case or key."""
     parsed = with_json_object(lines, F.col("line"))
@@ -171,15 +177,26 @@ def dedupe_modem_samples(lines: DataFrame) -> DataFrame:
 MODEM_TOPIC = "META.DEVICE.MODEM"
 
 
+def _with_message(messages: DataFrame) -> DataFrame:
+    """Messages of the modem topic with their JSON as map `m`; it starts at the first brace."""
+    v = F.col("value")
+    body = F.substring(v, F.locate("{", v), F.length(v))
+    return with_json_object(messages.where(v.startswith(MODEM_TOPIC)), F.when(F.locate("{", v) > 0, body))
+
+
+def bus_candidates(messages: DataFrame) -> DataFrame:
+    """Every bus message (msg_id, node_id, received_at, value) that makes a whole sample of a ``usb`` interface."""
+    usable = _with_message(messages).where(reject_reason(F.col("m")).isNull())
+    return usable.select("msg_id", "received_at", "node_id", *decode_sample(F.col("m"))).where(F.col("interface_name").contains("usb"))
+
+
 def decode_modem_messages(messages: DataFrame) -> DataFrame:
     """Bus messages of the modem topic decoded to samples of ``usb`` interfaces.
 
     The JSON starts at the first ``{``; other topics, broken JSON and other
     interfaces give no row.  Works on batch and streaming frames alike.
     """
-    v = F.col("value")
-    body = F.substring(v, F.locate("{", v), F.length(v))
-    decoded = with_json_object(messages.where(v.startswith(MODEM_TOPIC)), F.when(F.locate("{", v) > 0, body))
+    decoded = _with_message(messages)
     out = decoded.select(
         "msg_id", "node_id", *[c for c in ["received_at"] if c in messages.columns], *decode_sample(F.col("m"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import let, regex_group, tokens
+from cellmeter.operators.catalog import usable
 
 IPV4 = r"^\d{1,3}(\.\d{1,3}){3}$"
 NUMBER = r"^\d+(\.\d+)?$"
@@ -41,11 +42,11 @@ def is_trace(content: Column) -> Column:
     )
 
 
-def traceroutes(files: DataFrame) -> DataFrame:
+def traceroutes(files: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One row per accepted traceroute run, with max hops and probe size from its header."""
     h = traceroute_header(F.col("content"))
     return (
-        files.where(F.col("ok") & (F.col("kind") == "traceroute") & is_trace(F.col("content")))
+        usable(files.where(F.col("ok") & (F.col("kind") == "traceroute")), is_trace(F.col("content")), keep_rejected)
         .withColumn("max_hops", regex_group(h, r"(\d+) hops max").try_cast("int"))
         .withColumn("probe_size", regex_group(h, r"(\d+) byte packets").try_cast("int"))
         .withColumn("protocol", F.lit("NA"))
@@ -137,7 +138,7 @@ def with_hops(runs: DataFrame, named: bool = False) -> DataFrame:
 
 def traceroute_hops(runs: DataFrame, named: bool = False) -> DataFrame:
     """One row per (hop, responder) of each run with ordered RTTs (µs) and annotations."""
-    r = runs if "hops" in runs.columns and not named else with_hops(runs, named)
+    r = runs if "hops" in runs.columns else with_hops(runs, named)
     return r.select("name", F.explode("hops").alias("h")).select(
         "name", "h.hop", "h.ip", "h.rtt_us", "h.annotations"
     )
@@ -156,6 +157,14 @@ def traceroute_path_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+#: IPv4 ranges of private networks, shared carrier addresses included, by how their text begins.
+PRIVATE = r"^(10|192\.168|172\.(1[6-9]|2[0-9]|3[01])|100\.(6[4-9]|[7-9][0-9]|1[01][0-9]|12[0-7]))\."
+
+
+def is_public(ip: Column) -> Column:
+    return ~ip.rlike(PRIVATE)
+
+
 def path_of(hops: Column) -> Column:
     """The path: per hop in hop order, the smallest responder address text."""
     hop_nos = F.array_sort(F.array_distinct(F.transform(hops, lambda h: h["hop"])))

@@ -6,6 +6,7 @@ DataFrame, so a job only reads the columns and tables it needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ class Campaign:
         self._artifacts = artifacts
         self._loaded_files = loaded_files
         self._files = files
+        #: Whether measurements keep their text, for jobs that derive several tables from it.
+        self.with_text = files is not None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -69,6 +72,11 @@ class Campaign:
         is lost; call :meth:`release` when the job is done.
         """
         self.files.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.keep_text()
+
+    def keep_text(self) -> "Campaign":
+        """Let the measurements keep their text; call this before any of them is used."""
+        self.with_text = True
         return self
 
     def release(self) -> None:
@@ -79,25 +87,54 @@ class Campaign:
         """Load status of every delivered name: loaded, rejected or skipped."""
         return quality.load_status(self.all_files, self.loaded_files)
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """One keyed row per distinct measurement-file name, without text."""
+        return cat.file_names(self.artifacts)
+
+    @cached_property
+    def copies(self) -> DataFrame:
+        return cat.file_copies(self.artifacts)
+
+    def parsed(self, parse: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """One row per measurement that `parse` accepts, from the first copy of its file."""
+        if self.with_text:
+            return parse(self.files, False)
+        found = cat.first_copies(parse(self.copies, True).drop("content"))
+        return quality.new_by_file(found, self.loaded_files) if self.new_only else found
+
     @cached_property
     def lookups(self) -> DataFrame:
-        return dns.dns_lookups(self.files)
+        return self.parsed(dns.dns_lookups)
+
+    @cached_property
+    def lookup_headers(self) -> DataFrame:
+        """The lookups without their records."""
+        return self.parsed(lambda files, rejected: dns.dns_lookups(files, rejected).drop("records"))
 
     @cached_property
     def traceroutes(self) -> DataFrame:
-        return traceroute.traceroutes(self.files)
+        return self.parsed(traceroute.traceroutes)
 
     @cached_property
     def traceroutes_with_hops(self) -> DataFrame:
-        return traceroute.with_hops(self.traceroutes)
+        return self.parsed(lambda files, rejected: traceroute.with_hops(traceroute.traceroutes(files, rejected)))
+
+    @cached_property
+    def traceroutes_with_named_hops(self) -> DataFrame:
+        return self.parsed(lambda files, rejected: traceroute.with_hops(traceroute.traceroutes(files, rejected), named=True))
 
     @cached_property
     def pings(self) -> DataFrame:
-        return ping.pings(self.files)
+        return self.parsed(ping.pings)
+
+    @cached_property
+    def pings_with_probes(self) -> DataFrame:
+        return self.parsed(lambda files, rejected: ping.with_probes(ping.pings(files, rejected)))
 
     @cached_property
     def fetches(self) -> DataFrame:
-        return fetch.fetches(self.files)
+        return self.parsed(fetch.fetches)
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -133,11 +170,16 @@ class Campaign:
 
     @cached_property
     def enriched_traceroutes(self) -> DataFrame:
-        return ctx.enrich(self.runs(self.traceroutes, "traceroute"), self.samples)
+        return ctx.enrich_bounded(self.runs(self.traceroutes, "traceroute"), self.samples)
 
     @cached_property
     def enriched_lookups(self) -> DataFrame:
-        return ctx.enrich(self.runs(self.lookups, "dig"), self.samples)
+        return ctx.enrich_bounded(self.runs(self.lookups if self.with_text else self.lookup_headers, "dig"), self.samples)
+
+    @cached_property
+    def checked_traceroutes(self) -> DataFrame:
+        """The context decision of every traceroute with its reason."""
+        return ctx.enrich(self.runs(self.traceroutes, "traceroute"), self.samples)
 
     @cached_property
     def donors(self) -> DataFrame:

@@ -18,7 +18,7 @@ def read_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct result file classified by tool with the keys from its name."""
-    return Campaign(spark, root).files.select(
+    return Campaign(spark, root).names.select(
         "name", "kind", "ok", "target", "interface", "container_ts", "node_id",
         "start_ts", "end_ts", "dst_ip", "resolver_name", "subnet_requested",
     )
@@ -26,17 +26,17 @@ def catalog_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 def experiments(spark: SparkSession, root: str) -> DataFrame:
     """Experiments: files grouped by (target, interface, container_ts, node_id)."""
-    return cat.experiments(Campaign(spark, root).files)
+    return cat.experiments(Campaign(spark, root).names)
 
 
 def measurement_ids(spark: SparkSession, root: str) -> DataFrame:
     """Stable experiment and measurement ids for every parsable file."""
-    return cat.measurement_ids(Campaign(spark, root).files)
+    return cat.measurement_ids(Campaign(spark, root).names)
 
 
 def dns_lookups(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per DNS lookup."""
-    return Campaign(spark, root).lookups.select(
+    return Campaign(spark, root).lookup_headers.select(
         "name", "node_id", "resolver_name", "start_ts", "end_ts", "dig_version", "resolver_ip",
         "client_subnet", "edns", "accepted_size", "protocol", "dnssec", "subnet_echoed",
         "query_time_ms", "server", "when_text", "msg_size",
@@ -75,7 +75,7 @@ def distinct_servers_per_target(spark: SparkSession, root: str) -> DataFrame:
 
 def subnet_support_by_resolver(spark: SparkSession, root: str) -> DataFrame:
     """Client-subnet echo and DNSSEC label mix per resolver."""
-    return dns.subnet_support_by_resolver(Campaign(spark, root).lookups)
+    return dns.subnet_support_by_resolver(Campaign(spark, root).lookup_headers)
 
 
 def traceroutes(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +88,12 @@ def traceroutes(spark: SparkSession, root: str) -> DataFrame:
 
 def traceroute_hops(spark: SparkSession, root: str) -> DataFrame:
     """Per hop and responder of each run: RTTs in µs and annotations."""
-    return traceroute.traceroute_hops(Campaign(spark, root).traceroutes)
+    return traceroute.traceroute_hops(Campaign(spark, root).traceroutes_with_hops)
 
 
 def traceroute_hops_named(spark: SparkSession, root: str) -> DataFrame:
     """Hop rows reading ``name (address)`` responders as their address."""
-    return traceroute.traceroute_hops(Campaign(spark, root).traceroutes, named=True)
+    return traceroute.traceroute_hops(Campaign(spark, root).traceroutes_with_named_hops)
 
 
 def traceroute_path_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +111,7 @@ def pings(spark: SparkSession, root: str) -> DataFrame:
 
 def ping_probes(spark: SparkSession, root: str) -> DataFrame:
     """One row per answered probe of each successful run."""
-    return ping.ping_probes(Campaign(spark, root).pings)
+    return ping.ping_probes(Campaign(spark, root).pings_with_probes)
 
 
 def fetches(spark: SparkSession, root: str) -> DataFrame:

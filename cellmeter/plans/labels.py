@@ -63,7 +63,7 @@ def enrich_dns(spark: SparkSession, root: str) -> DataFrame:
 
 def context_check(spark: SparkSession, root: str) -> DataFrame:
     """The context decision of every traceroute run with its reason."""
-    return Campaign(spark, root).enriched_traceroutes.select("name", "reason", "context_ok")
+    return Campaign(spark, root).checked_traceroutes.select("name", "reason", "context_ok")
 
 
 def pending_measurements(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def context_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of traceroute runs per day and node type with a usable context, and why not."""
     c = Campaign(spark, root)
     nodes = c.table("nodes").select("node_id", F.col("type").alias("node_type"))
-    runs = c.enriched_traceroutes.select("node_id", "start_ts", "reason")
+    runs = c.checked_traceroutes.select("node_id", "start_ts", "reason")
     j = runs.join(nodes, "node_id", "left").withColumn("node_type", F.coalesce("node_type", F.lit("unknown")))
 
     def n(r):
@@ -146,7 +146,7 @@ def resolver_latency_by_operator(spark: SparkSession, root: str) -> DataFrame:
     """DNS query time per resolver, operator and radio technology, over lookups with an accepted context."""
     c = Campaign(spark, root)
     known = c.enriched_lookups.where("context_ok").select("name", "operator", "network_technology")
-    timed = c.lookups.select("name", "resolver_name", "query_time_ms").join(known, "name")
+    timed = c.lookup_headers.select("name", "resolver_name", "query_time_ms").join(known, "name")
     return timed.groupBy("resolver_name", "operator", "network_technology").agg(
         F.count(F.lit(1)).alias("lookups"),
         F.avg("query_time_ms").alias("mean_ms"),
@@ -181,12 +181,9 @@ def approx_rtt_quantiles(spark: SparkSession, root: str) -> DataFrame:
     sketches, so one operator with most of the probes needs no single task
     holding all its values.
     """
-    from cellmeter.operators.ping import ping_probes
-
     c = Campaign(spark, root)
-    sp = _synced_pings(c).select("name", "operator")
-    probes = ping_probes(c.pings).select("name", "rtt_ms")
-    j = probes.join(sp, "name")
+    synced = ctx.synced(c.pings_with_probes, c.donors).where("successful")
+    j = synced.select("operator", F.explode("probes.rtt_ms").alias("rtt_ms"))
     q = F.percentile_approx("rtt_ms", F.array(F.lit(0.5), F.lit(0.95)), QUANTILE_ACCURACY)
     return j.groupBy("operator").agg(F.count(F.lit(1)).alias("probes"), q.alias("q")).select(
         "operator", "probes", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms")
@@ -308,10 +305,10 @@ def label_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_synced_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the synced ping and fetch tables of the newly loaded files; their union."""
+    """Write the synced ping and fetch tables of all files; their union."""
     from cellmeter.session import scratch_path
 
-    c = Campaign(spark, root, new_only=True)
+    c = Campaign(spark, root)
     paths = write_synced(c, scratch_path(spark, "build_synced_tables"))
     cols = ["operator", "network_technology", "modem_ip", "mccmnc", "device_state", "gap_before_s", "gap_after_s"]
     p = spark.read.parquet(paths["synced_pings"]).select("filename", F.lit("fping").alias("kind"), *cols)

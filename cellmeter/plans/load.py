@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from cellmeter.plans import tables as tbl
 from cellmeter.plans.campaign import Campaign
 from cellmeter.session import scratch_path
 from cellmeter.sources.artifacts import file_name
+from cellmeter.sources.logs import numbered_lines
 from cellmeter.sources.tables import read_stored
 
 STATUS_OUTPUT = ["name", "kind", "status", "reason"]
@@ -100,6 +102,55 @@ def load_telemetry(lines: DataFrame, out: str, load_id: str | None = None) -> Da
     return lines.sparkSession.read.schema(ddl(new)).parquet(path)
 
 
+LOG_FILES = "path string, modified timestamp, log_file string, node_id int, lines long, stored long, repeated long, rejected long"
+
+
+def load_log_folder(spark: SparkSession, folder: str, out: str, load_id: str | None = None) -> None:
+    """Load the telemetry log files below `folder` that no earlier load has recorded; the files stay where they are.
+
+    New samples go to ``modem_samples`` under `out`, unusable lines with their
+    place and reason to ``telemetry_quarantine``, and each file with its counts
+    to ``log_files``, last. What a load that broke off has written is replaced,
+    since only recorded loads count (see `log_table`).
+    """
+    load_id = load_id or new_load_id()
+    done = log_table(spark, out, "log_files", LOG_FILES).where(F.col(tbl.LOAD) != load_id).select("path", "modified")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = listed.select("path", F.col("modificationTime").alias("modified")).join(done, ["path", "modified"], "left_anti").persist()
+    # Spark lists all files of a folder on the driver anyway; the names of new ones let it open no other.
+    paths = [r["path"] for r in files.collect()]
+    if not paths:
+        return
+    judged = tel.judged_lines(numbered_lines(spark, paths)).persist(StorageLevel.MEMORY_AND_DISK)
+    first = tel.first_per_key(judged.where("reason is null"), tel.SAMPLE_KEY, ["log_file", "line_no"], [*tel.SAMPLE_COLUMNS, "log_file"])
+    known = log_table(spark, out, "modem_samples", "node_id int, interface_name string, ts double").where(F.col(tbl.LOAD) != load_id)
+    same = reduce(Column.__and__, [first[k].eqNullSafe(known[k]) for k in tel.SAMPLE_KEY])
+    new = first.join(known, same, "left_anti").withColumn("day", day_of(F.col("ts"))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    tbl.write_table(tbl.conformed("modem_samples", new).drop("issues"), f"{out}/modem_samples", ["node_id", "interface_name", "ts"], load_id)
+    tbl.write_load(judged.where("reason is not null").select("log_file", "line_no", "reason"), f"{out}/telemetry_quarantine", load_id)
+    lines = judged.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected"))
+    stored = new.groupBy("log_file").agg(F.count(F.lit(1)).alias("stored"))
+    # A file without any line has no rows of its own.
+    named = files.withColumn("log_file", F.url_decode(F.substring_index("path", "/", -1)))
+    counts = named.join(lines, "log_file", "left").join(stored, "log_file", "left").fillna(0, ["lines", "rejected", "stored"])
+    repeated = F.col("lines") - F.col("rejected") - F.col("stored")
+    report = counts.select("path", "modified", "log_file", tel.node_of_log(F.col("log_file")).alias("node_id"), "lines", "stored", repeated.alias("repeated"), "rejected")
+    tbl.write_load(report, f"{out}/log_files", load_id)
+    for kept in (new, judged, files):
+        kept.unpersist()
+
+
+def log_table(spark: SparkSession, out: str, table: str, columns: str) -> DataFrame:
+    """The rows of `table` under `out` from all recorded loads of log files."""
+
+    def found(name: str, schema: str) -> DataFrame:
+        stored = read_stored(spark, f"{out}/{name}")
+        return spark.createDataFrame([], f"{schema}, {tbl.LOAD} string") if stored is None else stored
+
+    return found(table, columns).join(found("log_files", LOG_FILES).select(tbl.LOAD).distinct(), tbl.LOAD, "left_semi")
+
+
 def day_counts(paths: dict[str, str], spark: SparkSession) -> DataFrame:
     """Rows stored per table and day partition."""
     out = None
@@ -115,7 +166,7 @@ def day_counts(paths: dict[str, str], spark: SparkSession) -> DataFrame:
 
 def rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every result file that cannot be loaded, with the reason."""
-    return quality.rejects(Campaign(spark, root).files)
+    return quality.reasons(Campaign(spark, root).copies)
 
 
 def new_artifacts_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +179,7 @@ def new_artifacts_by_file(spark: SparkSession, root: str) -> DataFrame:
 def new_artifacts_by_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Files of experiments none of whose files were loaded before."""
     c = Campaign(spark, root)
-    return quality.new_by_experiment(c.files, c.loaded_files).select("name")
+    return quality.new_by_experiment(c.names, c.loaded_files).select("name")
 
 
 def load_result_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +216,12 @@ def dedupe_measurements(spark: SparkSession, root: str) -> DataFrame:
 def orphans(spark: SparkSession, root: str) -> DataFrame:
     """Captures without a fetch, and experiments of nodes missing from the inventory."""
     c = Campaign(spark, root)
-    return quality.orphans(c.packets, c.fetches.select("name"), cat.experiments(c.files), c.table("nodes"))
+    return quality.orphans(c.packets, c.fetches.select("name"), cat.experiments(c.names), c.table("nodes"))
 
 
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     """Problems found when casting every loaded table to its fixed schema, counted per kind."""
-    c = Campaign(spark, root)
+    c = Campaign(spark, root).keep_text()
     tables = tbl.build_tables(c)
     tables["modem_samples"] = c.samples.withColumn("day", day_of(F.col("ts")))
     out = None
@@ -199,7 +250,7 @@ def write_tables(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """How late result files and samples arrive, per node and day of the event."""
     c = Campaign(spark, root)
-    f = c.all_files.where("ok").select(
+    f = c.names.where("ok").select(
         F.lit("artifact").alias("source_kind"), "node_id", F.col("container_ts").cast("double").alias("t"),
         (F.unix_micros("first_uploaded_at") / 1e6 - F.col("container_ts")).alias("delay"),
     )
