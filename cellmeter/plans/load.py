@@ -110,7 +110,7 @@ def load_log_folder(spark: SparkSession, folder: str, out: str, load_id: str | N
 
     New samples go to ``modem_samples`` under `out`, unusable lines with their
     place and reason to ``telemetry_quarantine``, and each file with its counts
-    to ``log_files``, last. What a load that broke off has written is replaced,
+    to ``log_files``, last; Spark doesn't see empty files. What a load that broke off has written is replaced,
     since only recorded loads count (see `log_table`).
     """
     load_id = load_id or new_load_id()
@@ -131,9 +131,8 @@ def load_log_folder(spark: SparkSession, folder: str, out: str, load_id: str | N
     tbl.write_load(judged.where("reason is not null").select("log_file", "line_no", "reason"), f"{out}/telemetry_quarantine", load_id)
     lines = judged.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected"))
     stored = new.groupBy("log_file").agg(F.count(F.lit(1)).alias("stored"))
-    # A file without any line has no rows of its own.
     named = files.withColumn("log_file", F.url_decode(F.substring_index("path", "/", -1)))
-    counts = named.join(lines, "log_file", "left").join(stored, "log_file", "left").fillna(0, ["lines", "rejected", "stored"])
+    counts = named.join(lines, "log_file").join(stored, "log_file", "left").fillna(0, ["stored"])
     repeated = F.col("lines") - F.col("rejected") - F.col("stored")
     report = counts.select("path", "modified", "log_file", tel.node_of_log(F.col("log_file")).alias("node_id"), "lines", "stored", repeated.alias("repeated"), "rejected")
     tbl.write_load(report, f"{out}/log_files", load_id)

@@ -1,5 +1,7 @@
 """The enrichment rule on its boundary cases: a run [1000, 1010] and samples around it."""
 
+import random
+
 import pytest
 
 from cellmeter.operators import context as ctx
@@ -53,6 +55,20 @@ def test_boundary_cases(enriched):
             assert r.operator is None and r.sample_before_ts is None
 
 
+def test_the_bounded_lookup_agrees_on_random_runs(spark):
+    rng = random.Random(5)
+    states = [A, B, N]
+    samples = {(rng.randint(1, 2), rng.choice(["usb0", "usb1"]), rng.randint(0, 40_000) / 4) for _ in range(500)}
+    runs = [(f"r{i}", rng.randint(1, 2), rng.choice(["usb0", "usb1", None]), s := rng.randint(0, 10_000), s + rng.choice([0, 5, 100, 299, 300, 301, 900])) for i in range(700)]
+    r = spark.createDataFrame(runs, "name string, node_id int, interface string, start_ts bigint, end_ts bigint")
+    rows = [(*k, *rng.choices(states, [30, 1, 1])[0]) for k in sorted(samples)]
+    s = spark.createDataFrame(rows, "node_id int, interface_name string, ts double, ip_address string, imsi_mccmnc int, operator string, device_mode int, device_state int")
+    wanted = ctx.enrich(r, s).select("name", *ctx.CONTEXT_COLUMNS)
+    got = ctx.enrich_bounded(r, s).select("name", *ctx.CONTEXT_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+    assert wanted.where("context_ok").count() > 50
+
+
 def test_reasons(enriched):
     got = {r["name"]: r["reason"] for r in enriched.collect()}
     assert got["run5"] == "far" and got["run7"] == "missing" and got["run9"] == "changed" and got["run0"] == "ok"
