@@ -47,8 +47,8 @@ class _Encoder:
         # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
         split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in texts]
         known, older = self.known, self.older
-        new = set().union(*split) - known.keys()
-        met = new & older.keys()
+        new = {w for w in set().union(*split) if w not in known}
+        met = {w for w in new if w in older}
         known.update([(w, older[w]) for w in met])
         new -= met
         # A stop or comma at the end of a word is a token of its own.
