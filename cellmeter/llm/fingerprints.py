@@ -18,6 +18,8 @@ PRIME = np.uint64((1 << 31) - 1)
 BASES = (np.uint64(1_103_515_245), np.uint64(1_977_654_935))
 #: Characters in a sampled span; samples in a fingerprint (a power of two), each of four hex digits.
 SPAN, SAMPLES = 8, 64
+#: Ranges of doc_id, whose ends every task knows.
+MOST_RANGES = 20_000
 MIX, REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -128,12 +130,13 @@ def _compare(texts: pd.Series, prints: pd.Series, edited: pd.Series, next_prints
 def with_next(docs: DataFrame, columns: list[str], rows_together: int = 5000) -> DataFrame:
     """`docs` (doc_id, ...) with `next_<column>` from the next row by descending doc_id; the last row's next is the first.
 
-    Rows are dealt into ranges of doc_id of about `rows_together`, and the
-    first row of each range is lent to the range before it, so no task sees
+    Rows are dealt into ranges of doc_id of about `rows_together`, or more if
+    that made over MOST_RANGES (sorting them spills to disk then), and the first
+    row of each range is lent to the range before it, so no task sees
     more than one range.
     """
     key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    ranges = docs.count() // rows_together + 1
+    ranges = min(docs.count() // rows_together + 1, MOST_RANGES)
     tops = docs.select(key.alias("k")).agg(F.max("k"), F.percentile_approx("k", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()
     if tops[0] is None:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])

@@ -7,8 +7,10 @@ To find such pairs, the 64 bits are a ring of eight segments. If two
 fingerprints differ in at most d bits, some start on the ring exists from
 which the first k segments, for every k, differ in at most d * k / 8 bits.
 For d up to 3 the first two segments are then equal and the next three differ
-in one bit at most, so one half of those is equal too: 28 equal bits are the
-join key. The chain of budgets then discards most candidates.
+in one bit at most, so if those are cut into parts, all parts but one are equal
+too. These equal bits are the join key: 28 with two parts, and more with more
+parts, which also means more keys. The chain of budgets then discards most
+candidates.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import components
-from cellmeter.llm.pieces import parts
+from cellmeter.llm.pieces import parts as slices
 from cellmeter.llm.storage import stored
 from cellmeter.llm.worker_memory import release, trim
 
@@ -55,7 +57,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release()
         for batch in batches:
-            found = [simhash(t, words) for some in parts(batch, batch) for t in some.to_pylist()]
+            found = [simhash(t, words) for some in slices(batch, batch) for t in some.to_pylist()]
             yield pa.array(np.array(found, np.uint64).astype(np.int64))
         trim()
 
@@ -66,20 +68,26 @@ def _turned(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by)) if by else bits
 
 
-def links(nodes: DataFrame, distance: int = 3) -> DataFrame:
+def key_parts(fingerprints: int) -> int:
+    """Parts for keys so long that among so many fingerprints hardly any two share one by chance."""
+    return next((p for p in (2, 4) if fingerprints < 1 << (40 - 24 // p)), 8)
+
+
+def links(nodes: DataFrame, distance: int = 3, parts: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of `nodes` (node, bits) whose bits differ in 1 to `distance` places.
 
-    `bits` must be unique. A pair may come more than once.
+    `bits` must be unique. A pair may come more than once. `parts` (2, 4 or 8)
+    sets the length of the join keys; see `key_parts`.
     """
     if not 0 <= distance <= 3:
         raise ValueError("the join key holds for distances up to 3")
     keys = []
     for start in range(SEGMENTS):
         ring = _turned(F.col("bits"), 8 * start)
-        first, near, far = (F.shiftrightunsigned(ring, n) for n in (48, 36, 24))
-        for half, rest in enumerate((near, far)):
-            key = F.shiftleft(first, 12).bitwiseOR(rest.bitwiseAND(F.lit(4095)))
-            keys.append(F.struct(key.bitwiseOR(F.lit((2 * start + half) << 28)).alias("key"), ring.alias("ring")))
+        for part in range(parts):
+            left_out = ((1 << 24 // parts) - 1) << 24 // parts * part
+            key = F.shiftrightunsigned(ring, 24).bitwiseAND(F.lit((1 << 40) - 1 - left_out))
+            keys.append(F.struct(key.bitwiseOR(F.lit((parts * start + part) << 40)).alias("key"), ring.alias("ring")))
     spread = nodes.select("node", F.explode(F.array(*keys)).alias("k")).select("node", "k.key", "k.ring")
     differ = F.col("x.ring").bitwiseXOR(F.col("y.ring"))
     chain = [F.bit_count(F.shiftrightunsigned(differ, 64 - 8 * k)) <= distance * k // SEGMENTS for k in range(3, SEGMENTS)]
@@ -98,6 +106,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("bits")), "fingerprints")
     nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    group = components(stored(links(nodes.where("node is not null"), distance), "fingerprint-links"))
+    close = links(nodes.where("node is not null"), distance, key_parts(nodes.count()))
+    group = components(stored(close, "fingerprint-links"))
     named = nodes.join(group, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

@@ -86,7 +86,9 @@ def test_links_find_every_close_pair(spark):
     nodes = spark.createDataFrame([(i, b - 2**64 if b >> 63 else b) for i, b in enumerate(bits)], "node long, bits long")
     for distance in (0, 1, 2, 3):
         wanted = {(i, j) for i in range(len(bits)) for j in range(i + 1, len(bits)) if (bits[i] ^ bits[j]).bit_count() <= distance}
-        assert {tuple(r) for r in simhash.links(nodes, distance).collect()} == wanted
+        for parts in (2, 4, 8):
+            assert {tuple(r) for r in simhash.links(nodes, distance, parts).collect()} == wanted
+    assert [simhash.key_parts(n) for n in (0, 10**6, 10**9, 10**11)] == [2, 2, 4, 8]
     with pytest.raises(ValueError):
         simhash.links(nodes, 4)
 
