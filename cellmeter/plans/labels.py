@@ -277,13 +277,13 @@ def write_labelled(c: Campaign, labelled: dict[str, DataFrame], out: str) -> Non
     write_synced(c, out)
 
 
-def write_synced(c: Campaign, out: str) -> dict[str, str]:
-    """Write ``synced_pings`` and ``synced_fetches``, each sorted by its id within a day."""
+def write_synced(c: Campaign, out: str, donors: DataFrame | None = None) -> dict[str, str]:
+    """Write ``synced_pings`` and ``synced_fetches``, each sorted by its id within a day; `donors` may replace those of `c`."""
     from cellmeter.plans import tables as tbl
 
-    paths = {}
-    for name, df, id_col, table in (("synced_pings", _synced_pings(c), "ping_id", "pings"),
-                                    ("synced_fetches", _synced_fetches(c), "fetch_id", "fetches")):
+    paths, donors = {}, c.donors if donors is None else donors
+    for name, df, id_col, table in (("synced_pings", ctx.synced(c.pings, donors), "ping_id", "pings"),
+                                    ("synced_fetches", ctx.synced(c.fetches, donors), "fetch_id", "fetches")):
         d = tbl._ids(df, id_col).withColumn("day", day_of(F.col("container_ts")))
         p = f"{out.rstrip('/')}/{name}"
         tbl.write_table(tbl.conformed(table, d).drop("issues"), p, [id_col])
@@ -293,15 +293,18 @@ def write_synced(c: Campaign, out: str) -> dict[str, str]:
 
 def label_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Label every newly loaded lookup and traceroute, pass labels on to pings and fetches, and write them."""
+    from cellmeter.plans import tables as tbl
     from cellmeter.session import scratch_path
 
     c = Campaign(spark, root, new_only=True).keep_files()
-    labelled = label_tables(c)
+    out = scratch_path(spark, "label_measurements")
     try:
-        write_labelled(c, labelled, scratch_path(spark, "label_measurements"))
+        write_labelled(c, label_tables(c), out)
     finally:
         c.release()
-    return _flags(labelled)
+    columns = "filename string, protocol string, context_ok boolean"
+    written = {t: spark.read.schema(columns).parquet(f"{out}/{t}").withColumnRenamed("filename", "name") for t in tbl.HEADER_ID}
+    return _flags(written)
 
 
 def build_synced_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +347,7 @@ def refresh_job(first: Campaign, full: Campaign, out: str) -> DataFrame:
     h = headers_of(full)
     after = refresh_labels(before, full.samples, h["pings"], h["fetches"])
     rewrite_affected_days(full, after, before, out)
+    write_synced(full, out, ctx.donors(after["traceroutes"]))
     a = _flags(after)
     b = _flags(before).select("name", F.col("context_ok").alias("_before"))
     return a.join(b, "name", "left").select(

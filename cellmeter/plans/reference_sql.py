@@ -301,24 +301,3 @@ SELECT target, interface, TRY_CAST(c_ts AS BIGINT) AS container_ts, TRY_CAST(n_i
        count(DISTINCT name)::INT AS files, list_sort(list_distinct(list(kind))) AS kinds
 FROM keyed WHERE ok GROUP BY ALL
 """
-
-# Query name -> reference SQL.
-BY_QUERY = {
-    "new_artifacts_by_file": NEW_ARTIFACTS_BY_FILE,
-    "read_packet_exports": READ_PACKET_EXPORTS,
-    "modem_samples": MODEM_SAMPLES,
-    "telemetry_rejects": TELEMETRY_REJECTS,
-    "segment_modem_log": SEGMENT_MODEM_LOG,
-    "signal_quality_daily": SIGNAL_QUALITY_DAILY,
-    "stale_feeds": STALE_FEEDS,
-    "interface_topology": INTERFACE_TOPOLOGY,
-    "rank_interfaces": RANK_INTERFACES,
-    "preferred_modem_address": PREFERRED_MODEM_ADDRESS,
-    "enrich_traceroutes": ENRICH_TRACEROUTES,
-    "sample_before": SAMPLE_BEFORE,
-    "sample_after": SAMPLE_AFTER,
-    "first_sample_within": FIRST_SAMPLE_WITHIN,
-    "context_check": CONTEXT_CHECK,
-    "catalog_artifacts": CATALOG_ARTIFACTS,
-    "experiments": EXPERIMENTS,
-}

@@ -161,3 +161,37 @@ def test_damaged_archives_give_no_members(spark, tmp_path):
     members, corrupt = read_archives(spark, str(tmp_path))
     assert [(r["path"], r["count"]) for r in members.groupBy("path").count().collect()] == [("good.tar.gz", 40)]
     assert {r["path"] for r in corrupt.collect()} == {"cut.tar.gz", "damaged.tar.gz", "text.tar.gz"}
+
+
+def test_synced_tables_cover_every_parsed_file(spark, sf0001):
+    from cellmeter.plans import labels
+
+    wanted = {r["name"] for job in (labels.synced_pings, labels.synced_fetches) for r in job(spark, sf0001).collect()}
+    got = [r["name"] for r in labels.build_synced_tables(spark, sf0001).collect()]
+    assert len(got) == len(wanted) > 0 and set(got) == wanted
+
+
+def test_a_session_without_a_shared_folder_makes_its_own(spark, monkeypatch):
+    from cellmeter import session
+
+    given = []
+
+    class Context:
+        master, _jsc = "local[2]", None
+
+        def setCheckpointDir(self, path):
+            given.append(path)
+
+    class NoFolder:
+        def isDefined(self):
+            return False
+
+    class Session:
+        sparkContext = Context()
+        conf = type("Conf", (), {"get": staticmethod(lambda *_: None)})
+
+    Context._jsc = type("Jsc", (), {"sc": lambda self: type("Sc", (), {"getCheckpointDir": lambda self: NoFolder()})()})()
+    assert session.shared_dir(Session()) == given[0]
+    Context.master = "spark://host"
+    with pytest.raises(RuntimeError):
+        session.shared_dir(Session())
