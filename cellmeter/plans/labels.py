@@ -9,6 +9,7 @@ experiment.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ ENRICHED_OUTPUT = [
     "name", "context_ok", "gap_before_s", "gap_after_s", "sample_before_ts", "sample_after_ts",
     "modem_ip", "mccmnc", "operator", "network_technology", "device_state",
 ]
+TIMED = ("dns_lookups", "traceroutes")
 INHERITED_OUTPUT = ["context_ok", "operator", "network_technology", "device_state", "modem_ip", "mccmnc", "gap_after_s"]
 
 
@@ -249,7 +251,7 @@ def refresh_labels(previous: dict[str, DataFrame], samples: DataFrame, pings: Da
         final = prev.where(F.col("context_ok").eqNullSafe(F.lit(True)))
         todo = ctx.pending(prev)
         runs = todo.select("name", F.lit(kind).alias("kind"), "node_id", "interface", "start_ts", "end_ts")
-        block = ctx.enrich(runs, samples, limit_s).select("name", *ctx.CONTEXT_COLUMNS)
+        block = ctx.enrich_bounded(runs, samples, limit_s).select("name", *ctx.CONTEXT_COLUMNS)
         retried = todo.drop(*ctx.CONTEXT_COLUMNS).join(block, "name", "left")
         out[table] = final.unionByName(retried.select(*final.columns))
     donors = ctx.donors(out["traceroutes"])
@@ -342,17 +344,30 @@ def refresh_job(first: Campaign, full: Campaign, out: str) -> DataFrame:
     Returns every labelled measurement's final flag and whether it changed
     from the first pass (NULL equal to NULL).
     """
+    first.keep_files()
+    full.keep_files()
     before = label_tables(first)
+    for t in TIMED:
+        before[t] = before[t].persist(StorageLevel.MEMORY_AND_DISK)
     write_labelled(first, before, out)
     h = headers_of(full)
     after = refresh_labels(before, full.samples, h["pings"], h["fetches"])
+    for t in TIMED:
+        after[t] = after[t].persist(StorageLevel.MEMORY_AND_DISK)
     rewrite_affected_days(full, after, before, out)
     write_synced(full, out, ctx.donors(after["traceroutes"]))
     a = _flags(after)
     b = _flags(before).select("name", F.col("context_ok").alias("_before"))
-    return a.join(b, "name", "left").select(
+    report = a.join(b, "name", "left").select(
         "name", "kind", "context_ok", (~F.col("context_ok").eqNullSafe(F.col("_before"))).alias("changed")
     )
+    report.write.mode("overwrite").parquet(f"{out}/refreshed")
+    for t in TIMED:
+        before[t].unpersist()
+        after[t].unpersist()
+    first.release()
+    full.release()
+    return full.spark.read.schema(report.schema).parquet(f"{out}/refreshed")
 
 
 def headers_of(c: Campaign) -> dict[str, DataFrame]:
