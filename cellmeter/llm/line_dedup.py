@@ -100,12 +100,12 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     )
     docs = docs.drop("removed_lines")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    own = docs.select(row, "doc_id", "text", F.xxhash64("text").alias("_version"))
+    own = docs.select(row, "doc_id", F.xxhash64("text").alias("_version"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_version") == F.col("_of"))
     met = own.join(cuts, same, "left")
     without = F.pandas_udf(_without, "text string, removed_lines int")
     # Only texts with something to remove go through Python.
-    met = met.withColumn("_new", without(F.when(F.col("_cuts").isNotNull(), F.col("text")), F.col("_cuts")))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.col("_new.text"))
+    met = met.withColumn("_new", without(F.when(F.col("_cuts").isNotNull(), F.col("_row.text")), F.col("_cuts")))
+    text = F.when(F.col("_cuts").isNull(), F.col("_row.text")).otherwise(F.col("_new.text"))
     columns = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns]
     return met.select(*columns, F.col("_new.removed_lines").alias("removed_lines"))
