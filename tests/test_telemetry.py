@@ -56,3 +56,13 @@ def test_a_line_holds_one_object_and_nothing_else(spark):
     assert {r["line_no"]: r["reason"] for r in tel.telemetry_rejects(df).collect()} == {**dict.fromkeys(range(2, 7), "json"), 7: "key"}
     plan = tel.modem_samples(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_states_are_those_of_the_samples_with_fewer_columns(spark):
+    df = lines(spark, [("metadata_7_1.txt", i, line) for i, line in enumerate([LINE, LINE.replace("990", "991"), LINE, "no json"])])
+    columns = [*tel.SAMPLE_KEY, *tel.STATE_COLUMNS, "rssi"]
+    states = tel.modem_states(df)
+    assert states.columns == columns
+    assert sorted(states.collect()) == sorted(tel.modem_samples(df).select(*columns).collect())
+    plan = states._jdf.queryExecution().optimizedPlan().toString()
+    assert "imsi_mccmnc" in plan and "enodeb_id" not in plan and plan.count("from_json") == 1
