@@ -122,3 +122,24 @@ def test_a_watched_folder_accounts_for_every_archive(spark, tmp_path):
     last = store.archive_files(spark, str(folder / "9"))
     store.store_archives(last, out, f"batch-{query.lastProgress['batchId']:010d}")
     assert report() == wanted
+
+
+def test_a_folder_of_many_archives_is_read_by_few_tasks(spark, tmp_path):
+    import io
+    import tarfile
+
+    from cellmeter.sources.artifacts import archive_files, unpack
+
+    for i in range(100):
+        with tarfile.open(tmp_path / f"{i}.tar.gz", "w:gz") as tar:
+            info = tarfile.TarInfo(f"results/{i}.txt")
+            info.size = 4
+            tar.addfile(info, io.BytesIO(b"text"))
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # a task for each file
+    try:
+        rows = unpack(archive_files(spark, str(tmp_path)))
+        assert rows.rdd.getNumPartitions() <= 64
+        assert {r["member"] for r in rows.collect() if r["member"]} == {f"results/{i}.txt" for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
