@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.pieces import SPACE, PieceTable, by_length, parts, text_pieces
-from cellmeter.llm.sampling import in_sample
 from cellmeter.llm.storage import stored
 from cellmeter.llm.worker_memory import kept, release, trim
 
@@ -150,31 +149,21 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _sample(docs: DataFrame, documents_per_language: int) -> tuple[dict[str, int], DataFrame]:
-    """The number of documents with text in each language, and about so many of each."""
-    docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
-    if not sizes:
-        return sizes, docs
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents_per_language / n))])
-    return sizes, docs.where(in_sample("doc_id", share[F.col("lang")]))
+def learn(docs: DataFrame, vocabulary: bytes, rounds: int = 2) -> LanguageModel:
+    """Learn from the `text` and `lang` of all `docs`.
 
-
-def learn(docs: DataFrame, vocabulary: bytes, documents_per_language: int = 5000, rounds: int = 2) -> LanguageModel:
-    """Learn from the `text` and `lang` of `docs` (doc_id, text, lang).
-
-    Rows without text or language are left out. About `documents_per_language`
-    documents of each language are used, chosen by a hash of doc_id, so
-    learning takes the same time however many there are. Without any usable
-    row the model knows no language.
+    Rows without text or language are left out. Words are counted once, so each
+    round works on distinct words only. Without any usable row the model knows
+    no language.
     """
-    sizes, chosen = _sample(docs, documents_per_language)
+    labelled = docs.select("text", "lang").where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
     pieces, _ = text_pieces(vocabulary)
     zipf = 1 / (np.arange(len(pieces)) + 10.0)
     model = np.repeat((zipf / zipf.sum())[:, None], len(languages), axis=1)
     if languages:
-        words = stored(_word_counts(chosen), "language-words")
+        words = stored(_word_counts(labelled), "language-words")
     for _ in range(rounds if languages else 0):
         counts = np.full(model.shape, SMOOTHING)
         for lang, piece, n in _expected(words, vocabulary, languages, model).toPandas().itertuples(index=False):
@@ -197,7 +186,9 @@ def _expected(words: DataFrame, vocabulary: bytes, languages: tuple[str, ...], m
         piece, k = np.nonzero(total)
         yield pd.DataFrame({"lang": [languages[i] for i in k], "piece": piece, "n": total[piece, k]})
 
-    return words.mapInPandas(expect, "lang string, piece int, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+    # The table is small in bytes, so Spark would read it by very few tasks.
+    spread = words.repartition(2 * words.sparkSession.sparkContext.defaultParallelism, "word")
+    return spread.mapInPandas(expect, "lang string, piece int, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
 
 
 class _Scorer:
@@ -251,15 +242,15 @@ def predict(text: Column, model: LanguageModel, with_fit: bool = False) -> Colum
     return best.asNondeterministic()(text)
 
 
-def least_fit(docs: DataFrame, model: LanguageModel, documents_per_language: int = 5000) -> dict[str, float]:
+def least_fit(found: DataFrame) -> dict[str, float]:
     """For each language, the `fit` below which a text is not written in it.
 
-    That is three times as far below the median of labelled documents (doc_id,
-    text, lang) as all but a thousandth of them lie. So a few wrong labels do no
+    `found` has the `lang` of all labelled documents and what `predict` gives for
+    them with its fit, as `found`. The limit is three times as far below their
+    median as all but a thousandth of them lie. So a few wrong labels do no
     harm, and there is room for documents that weren't learned from, whose words
     fit less well.
     """
-    _, chosen = _sample(docs, documents_per_language)
-    found = chosen.select("lang", predict(F.col("text"), model, with_fit=True).alias("p")).where("p.lang = lang")
-    ends = found.groupBy("lang").agg(F.percentile_approx("p.fit", [0.001, 0.5]).alias("ends")).collect()
+    right = found.where("found.lang = lang")
+    ends = right.groupBy("lang").agg(F.percentile_approx("found.fit", [0.001, 0.5], 100_000).alias("ends")).collect()
     return {r["lang"]: 3 * r["ends"][0] - 2 * r["ends"][1] for r in ends}

@@ -32,12 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Unless `lang` confirms the language found, the text must also fit it as well as labelled ones do.
     """
-    known = jobs.learning_rows(docs)
-    model = language.learn(known, jobs.vocabulary(jobs.PIECES))
+    model = language.learn(jobs.learning_rows(docs), jobs.vocabulary(jobs.PIECES))
+    found = stored(docs.withColumn("_found", language.predict(F.col("text"), model, with_fit=True)), "corpus-languages-found")
     written = F.coalesce(F.col("lang") == F.col("_found.lang"), F.lit(False))
-    for lang, least in language.least_fit(known, model).items():
+    for lang, least in language.least_fit(jobs.learning_rows(found).select("lang", F.col("_found").alias("found"))).items():
         written |= (F.col("_found.lang") == lang) & (F.col("_found.fit") >= least)
-    found = docs.withColumn("_found", language.predict(F.col("text"), model, with_fit=True))
     kept = found.where((F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_SCORE) & written)
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
 

@@ -189,6 +189,11 @@ def test_labels_alone_tell_which_texts_are_junk(spark):
     assert sum(good) >= 396 and len(junk) >= 38 and sum(junk) <= 1
 
 
+def test_the_least_fit_comes_from_all_documents(spark):
+    found = spark.range(20_000).select(F.lit("xx").alias("lang"), F.struct(F.lit("xx").alias("lang"), F.col("id").cast("double").alias("fit")).alias("found"))
+    assert abs(language.least_fit(found)["xx"] - (3 * 20 - 2 * 10_000)) < 5
+
+
 def test_texts_in_unknown_languages_go(spark, docs):
     rng = random.Random(13)
     other = "talo ja vesi joki silta kanssa varten oli päällä alla hänen he luona olla tämä yksi".split()
