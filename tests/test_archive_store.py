@@ -143,3 +143,15 @@ def test_a_folder_of_many_archives_is_read_by_few_tasks(spark, tmp_path):
         assert {r["member"] for r in rows.collect() if r["member"]} == {f"results/{i}.txt" for i in range(100)}
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", cost)
+
+
+def test_a_watch_lists_many_folders_by_few_tasks(spark, tmp_path):
+    for i in range(100):
+        write(tmp_path / "inbox", f"{i}/a.tar.gz", [ping(f"198.51.100.{i}")], i)
+    out = str(tmp_path / "out")
+    query = store.start_archive_watch(spark, str(tmp_path / "inbox"), out, str(tmp_path / "checkpoint"))
+    jobs = spark.sparkContext.statusTracker()
+    stages = [s for job in jobs.getJobIdsForGroup(str(query.runId)) for s in jobs.getJobInfo(job).stageIds]
+    tasks = [found.numTasks for found in map(jobs.getStageInfo, stages) if found]
+    assert tasks and max(tasks) <= 64
+    assert store.archive_report(spark, out).where("stored = 1").count() == 100
