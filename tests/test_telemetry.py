@@ -66,3 +66,10 @@ def test_states_are_those_of_the_samples_with_fewer_columns(spark):
     assert sorted(states.collect()) == sorted(tel.modem_samples(df).select(*columns).collect())
     plan = states._jdf.queryExecution().optimizedPlan().toString()
     assert "imsi_mccmnc" in plan and "enodeb_id" not in plan and plan.count("from_json") == 1
+
+
+def test_the_jvm_compiles_the_decoding_of_samples(spark):
+    """It only interprets methods of more than 8,000 bytes; half of that leaves room for what a query adds."""
+    lines = spark.createDataFrame([("metadata_7_1.txt", 1, "{}")], "log_file string, line_no int, line string")
+    parts = tel.sample_candidates(lines)._jdf.queryExecution().debug().codegenToSeq()
+    assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) <= 4000
