@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,11 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Which ids end a word, if the vocabulary marks them.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -47,21 +53,39 @@ class _Encoder:
         # A text that may name a special token is left to the tokenizer, which knows those by their exact form.
         split = [(t or "").encode().translate(PLAIN).split(b" ") if "<|" not in (t or "") else [] for t in texts]
         known, older = self.known, self.older
-        new = {w for w in set().union(*split) if w not in known}
-        met = {w for w in new if w in older}
-        known.update([(w, older[w]) for w in met])
-        new -= met
+        unknown = set().union(*split).difference(known)
+        new = unknown.difference(older)
+        met = list(unknown - new)
+        known.update(zip(met, map(older.__getitem__, met)))
         # A stop or comma at the end of a word is a token of its own.
-        ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+        ended = {w for w in new if w.endswith((b".", b",")) and w[-2:-1].isalnum()}
         whole = [w for w in (new - ended).union([b".", b","], [w[:-1] for w in ended]) if w not in known]
-        known.update(zip(whole, map(self._bytes, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False))))
+        known.update(self._encode_words([w.decode() for w in whole], whole))
         known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
         for text, words in zip(texts, split):
-            yield b"".join([known[w] for w in words]) if words else self._bytes(self.tokenizer.encode(text, add_special_tokens=False))
+            yield b"".join(map(known.__getitem__, words)) if words else self._bytes(self.tokenizer.encode(text, add_special_tokens=False))
         for w in new.union(whole):
             if len(w) > REMEMBERED_BYTES:
                 del known[w]
 
+    def _encode_words(self, words: list[str], keys: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each of `keys` with the ids of its word.
+
+        Words of letters are read as one text, which takes half the time. Each
+        gives at least one id that ends a word, so if there are as many of those
+        as words, they tell the words apart.
+        """
+        plain = [w.isalpha() for w in words]
+        letters = list(compress(words, plain))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+        if len(ends) == len(letters):
+            data = ids.tobytes()
+            yield from zip(compress(keys, plain), [data[a:b] for a, b in pairwise([0, *ends.tolist()])])
+            rest = [not p for p in plain]
+            words, keys = list(compress(words, rest)), list(compress(keys, rest))
+        yield from zip(keys, map(self._bytes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+
     @staticmethod
     def _bytes(found) -> bytes:
         return struct.pack(f"<{len(found.ids)}I", *found.ids)

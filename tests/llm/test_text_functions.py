@@ -215,6 +215,25 @@ def test_token_ids_equal_the_tokenizers():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_letters_are_encoded_as_one_text():
+    """Unless one of them gives more words than one, as a letter does that turns into two characters."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        own = packing._Encoder(f.read())
+    plain, asked = own.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Counted()
+    for text, most in (("straße über alpenglühen", 4), ("der İstanbul zug", 7)):
+        asked.clear()
+        (ids,) = own.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(asked) <= most
+
+
 def test_a_worker_keeps_one_thing_at_a_time():
     made = []
     for key in ("a", "a", "b", "a"):
