@@ -102,3 +102,19 @@ def test_server_probes_name_what_is_missing(spark, tmp_path):
         "192.0.2.3": ([], None, None, None, None, False, None, None, 0.7, ["tcp", "traceroute"]),
     }
     assert Campaign(spark, str(tmp_path)).names.where(F.col("ok")).count() == 7
+
+
+def test_signal_and_state_are_looked_up_together(spark, sf0001):
+    """Pings and fetches each look up the state of their traceroute, and its signal comes with it."""
+    plan = network.signal_impact(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [log_file#") == 2
+
+
+def test_inventory_reads_samples_once(spark):
+    nodes = spark.createDataFrame([], "node_id int, location string, type string, dig_version string, operators array<string>")
+    lookups = spark.createDataFrame([], "node_id int, dig_version string, start_ts long, name string")
+    samples = spark.createDataFrame([(1, "A")], "node_id int, operator string").withColumn("operator", F.concat("operator", F.lit("!")))
+    samples = samples.where("node_id <> 12345")
+    found = network.completed_inventory(nodes, nodes, lookups, samples)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("12345") == 1
+    assert rows(found, "node_id", "listed") == [(1, False)]
