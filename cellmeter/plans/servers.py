@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmeter.operators import dns, traceroute
+from cellmeter.operators import dns, fetch, ping, traceroute
 from cellmeter.operators.catalog import EXPERIMENT_KEY
 from cellmeter.operators.fleet import day_of
 from cellmeter.plans.campaign import Campaign
@@ -29,19 +29,19 @@ def server_probes(spark: SparkSession, root: str) -> DataFrame:
     Of repeated measurements, the one that arrived first counts.
     """
     c = Campaign(spark, root)
-    context = c.enriched_traceroutes.select("name", "operator", "network_technology")
-    summary = traceroute.traceroute_path_summary(c.traceroutes_with_hops).join(context, "name")
-    arrival = ["first_uploaded_at", "first_source", "name"]
-    rows = {
-        "traceroute": c.traceroutes.select(*EXPERIMENT_KEY, "dst_ip", *arrival).join(summary, "name"),
-        "fping": c.pings.withColumn("ping_ok", F.col("successful")),
-        "tcp": c.fetches.where("kind = 'tcp'").withColumn("tcp_total_s", F.col("time_total")),
-        "tls": c.fetches.where("kind = 'tls'").withColumn("tls_total_s", F.col("time_total")),
-    }
-    parts = [
-        df.select(*EXPERIMENT_KEY, F.col("dst_ip").alias("ip"), F.struct(*arrival).alias("arrival"), F.struct(*PROBES[kind]).alias(kind))
-        for kind, df in rows.items()
-    ]
+    address = [*EXPERIMENT_KEY, "dst_ip"]
+    context = c.enriched_traceroutes.select("name", *address, "operator", "network_technology")
+    traced = c.parsed(lambda files, rejected: traceroute.with_hops(traceroute.traceroutes(files, rejected)), ["dst_ip", "hops"])
+    summary = traceroute.traceroute_path_summary(traced, "first_uploaded_at", "first_source").join(context, "name")
+    pings = c.parsed(ping.pings, [*address, "successful", "avg_rtt_ms"]).withColumn("ping_ok", F.col("successful"))
+    fetches = c.parsed(fetch.fetches, [*address, "kind", "time_total"])
+
+    def part(df, **probes):
+        arrival = F.struct("first_uploaded_at", "first_source", "name").alias("arrival")
+        return df.select(*EXPERIMENT_KEY, F.col("dst_ip").alias("ip"), arrival, *[probe.alias(kind) for kind, probe in probes.items()])
+
+    timed = {kind: F.when(F.col("kind") == kind, F.struct(F.col("time_total").alias(f"{kind}_total_s"))) for kind in ("tcp", "tls")}
+    parts = [part(summary, traceroute=F.struct(*PROBES["traceroute"])), part(pings, fping=F.struct(*PROBES["fping"])), part(fetches, **timed)]
     parts.append(c.answers.select(*EXPERIMENT_KEY, F.explode("ipv4").alias("ip"), "resolver_name").distinct())
     # One grouping joins all kinds. Each row has one of them, so an address missing from some keeps the others.
     met = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*ADDRESS_KEY).agg(
@@ -116,9 +116,11 @@ def public_resolver_penalty(spark: SparkSession, root: str) -> DataFrame:
     """
     c = Campaign(spark, root)
     context = c.enriched_lookups.where("context_ok").select("name", "operator")
-    timed = c.lookups.where("query_time_ms is not null").select("name", *EXPERIMENT_KEY, "resolver_name", "start_ts", "query_time_ms", F.explode(F.array_distinct(dns.ipv4_answers())).alias("ip"))
+    lookups = c.parsed(dns.dns_lookups, [*EXPERIMENT_KEY, "resolver_name", "start_ts", "query_time_ms", "records"])
+    timed = lookups.where("query_time_ms is not null").select("name", *EXPERIMENT_KEY, "resolver_name", "start_ts", "query_time_ms", F.explode(F.array_distinct(dns.ipv4_answers())).alias("ip"))
     wait = F.struct((F.col("query_time_ms") + F.col("time")).alias("wait_ms"), "operator")
-    met = timed.join(_times(c.pings), ADDRESS_KEY).join(context, "name")
+    pings = c.parsed(ping.pings, [*EXPERIMENT_KEY, "dst_ip", "avg_rtt_ms"])
+    met = timed.join(_times(pings), ADDRESS_KEY).join(context, "name")
     # Of several lookups with one resolver the first counts, with its nearest server.
     first = met.groupBy(*EXPERIMENT_KEY, "resolver_name").agg(F.min_by(wait, F.struct("start_ts", "name", "time")).alias("w"))
     return resolver_penalty(first.select(*EXPERIMENT_KEY, "resolver_name", "w.operator", "w.wait_ms"))
